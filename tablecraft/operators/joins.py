@@ -124,4 +124,4 @@ def top_k_semi_join(facts: DataFrame, key: str, score, k: int) -> DataFrame:
     ``score`` (ties by key). The top-k is at most ``k`` rows, so broadcasting it is safe."""
     scores = facts.groupBy(key).agg(score.alias("__score"))
     top = scores.orderBy(F.col("__score").desc_nulls_last(), F.col(key).asc()).limit(k).select(key)
-    return facts.join(F.broadcast(top), key, "left_semi")
+    return facts.join(F.broadcast(top), key, "left_semi").select(*facts.columns)
