@@ -23,11 +23,19 @@ CSV_READ_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd",
     "mode": "PERMISSIVE",
 }
+# Reading back files written by ``write_csv``: NULL was written as an unquoted empty field
+# and empty text as "", so a null marker no text contains keeps the two apart.
+CSV_NULL_MARKER = "\u0000"
+CSV_ROUNDTRIP_READ_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": CSV_NULL_MARKER}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", quote_all: bool = False,
               partition_by: Sequence[str] = ()) -> None:
-    """Write headed CSV, replacing earlier output by default."""
+    """Write headed CSV, replacing earlier output by default.
+
+    Fields holding the separator, a quote or a line break are quoted. ``quote_all``
+    quotes every field but then writes NULL and empty text alike.
+    """
     writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if quote_all:
         writer = writer.option("quoteAll", "true")
@@ -36,9 +44,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", quote_all: bool
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
-    """Read headed CSV written by ``write_csv`` (or any RFC-style CSV)."""
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, exact_nulls: bool = True,
+             **options) -> DataFrame:
+    """Read headed CSV. With ``exact_nulls`` (files written by ``write_csv``) NULL and empty
+    text stay apart; otherwise every empty field reads as NULL."""
+    base = CSV_ROUNDTRIP_READ_OPTIONS if exact_nulls else CSV_READ_OPTIONS
+    reader = spark.read.options(**{**base, **options})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
