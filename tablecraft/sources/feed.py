@@ -111,7 +111,19 @@ def read_infer(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     for _, files in file_headers(lines):
         df = read_csv_files(spark, _paths(root, files), infer=True)
         frames.append(df.withColumn("file_name", relative_name(root)))
-    return _union(frames)
+    return _union(_agree_types(frames))
+
+
+def _agree_types(frames: list[DataFrame]) -> list[DataFrame]:
+    """Where layouts inferred different types for a column, keep that column as text in
+    all of them (an implicit numeric cast of text would fail under ANSI)."""
+    seen: dict[str, set] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            seen.setdefault(f.name, set()).add(f.dataType.simpleString())
+    mixed = {name for name, types in seen.items() if len(types) > 1}
+    return [df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in mixed else F.col(f"`{c}`")
+                        for c in df.columns]) for df in frames]
 
 
 def read_typed(spark: SparkSession, root: str, paths: Sequence[str] | str, with_file: bool = True,
