@@ -55,21 +55,35 @@ AUDITED_COLUMNS = ("first_name", "last_name", "email")
 
 def audit_changes(base: DataFrame, edits: DataFrame, key: str = "customer_id",
                   order: str = "edit_id", at: str = "edited_at", actor: str = "etl_user",
-                  columns=AUDITED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+                  columns=AUDITED_COLUMNS, block_size: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
     """Apply full-record edits in ``order`` and log each changed column (NULL-safe).
 
     The old record of an edit is the base row or the previous edit of the same key. Edits
     of keys absent from ``base`` are ignored. Returns the change log and the table after
     all edits.
+
+    A key's edits are cut into blocks of ``block_size`` consecutive ``order`` values.
+    Inside a block the previous record comes from ``lag``; the first edit of a block takes
+    the last record of the key's previous block (one small row per key and block, found by
+    a partial aggregate and a window over blocks). No task holds more than one block of a
+    key, however many edits that key has.
     """
     known = edits.join(base.select(key), key, "left_semi")
-    seq = "__seq"
+    seq, blk = "__seq", "__blk"
     states = base.select(key, *columns, F.lit(0).alias(seq), F.lit(None).cast("bigint").alias(order),
                          F.lit(None).cast("timestamp_ntz").alias(at)) \
         .unionByName(known.select(key, *columns, F.lit(1).alias(seq), F.col(order).cast("bigint"),
                                   F.col(at).cast("timestamp_ntz")))
-    w = Window.partitionBy(key).orderBy(seq, order)
-    with_old = states.select("*", *[F.lag(c).over(w).alias(f"__old_{c}") for c in columns])
+    states = states.withColumn(blk, F.when(F.col(seq) == 0, F.lit(-1))
+                               .otherwise(F.expr(f"`{order}` div {block_size}")).cast("bigint"))
+    record = F.struct(F.col(seq).alias("s"), F.col(order).alias("o"), *[F.col(c) for c in columns])
+    last = states.groupBy(key, blk).agg(F.max(record).alias("__last"))
+    carried = last.select(key, blk, F.lag("__last").over(Window.partitionBy(key).orderBy(blk)).alias("__prev"))
+    inside = Window.partitionBy(key, blk).orderBy(seq, order)
+    first_in_block = F.lag(F.col(seq)).over(inside).isNull()
+    with_old = states.join(carried, [key, blk]).select(
+        "*", *[F.when(first_in_block, F.col(f"__prev.{c}")).otherwise(F.lag(c).over(inside)).alias(f"__old_{c}")
+               for c in columns])
     changes = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"__old_{c}").cast("string").alias("old_value"),
                  F.col(c).cast("string").alias("new_value"),
@@ -80,9 +94,8 @@ def audit_changes(base: DataFrame, edits: DataFrame, key: str = "customer_id",
         .filter("__diff").select(
             F.col(order).alias(order), key, "column_name", "old_value", "new_value",
             F.col(at).alias("changed_at"), F.lit(actor).alias("changed_by"))
-    last = Window.partitionBy(key).orderBy(F.col(seq).desc(), F.col(order).desc_nulls_last())
-    final = states.withColumn("__rn", F.row_number().over(last)).filter("__rn = 1") \
-        .select(key, *columns)
+    final = states.groupBy(key).agg(F.max(record).alias("__last")) \
+        .select(key, *[F.col(f"__last.{c}").alias(c) for c in columns])
     after = base.drop(*columns).join(final, key).select(*base.columns)
     return log, after
 
@@ -97,7 +110,7 @@ def running_total(df: DataFrame, key: str, order: str, value: str, block_size: i
     running sum inside a block is a window over at most ``block_size`` rows, so no task
     holds more than one block of one key however large that key is.
     """
-    block = F.floor(F.col(order) / F.lit(block_size)).cast("bigint")
+    block = F.expr(f"`{order}` div {block_size}").cast("bigint")
     data = df.withColumn("__blk", block)
     sums = data.groupBy(key, "__blk").agg(F.sum(value).alias("__blk_sum"))
     before = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -106,3 +106,30 @@ def test_sql_functions(spark, sf01):
     avg = spark.sql("SELECT avg_price_by_genre(2) AS a").collect()[0].a
     want = [r.avg_price for r in B.genre_avg_price(spark, sf01).collect() if r.genre_id == 2][0]
     assert avg == want
+
+
+def test_audit_blocks_carry_previous_record(spark):
+    from tablecraft.operators.maintenance import audit_changes
+    # Made-up customers and edits: one customer edited many times across blocks.
+    base = spark.createDataFrame([(1, "a", "x", None), (2, "b", "y", "e@x")],
+                                 "customer_id bigint, first_name string, last_name string, email string")
+    import datetime as dt
+    rows, state = [], {1: ("a", "x", None), 2: ("b", "y", "e@x")}
+    expected = []
+    for i in range(1, 60):
+        c = 1 if i % 5 else 2
+        old = state[c]
+        new = (old[0] if i % 3 else f"n{i}", old[1], None if i % 4 == 0 else f"m{i % 7}")
+        rows.append((i, c, *new, dt.datetime(2024, 7, 1) + dt.timedelta(hours=i)))
+        for name, o, n in zip(("first_name", "last_name", "email"), old, new):
+            if o != n:
+                expected.append((i, c, name, o, n))
+        state[c] = new
+    rows.append((99, 3, "z", "z", "z", dt.datetime(2024, 8, 1)))
+    edits = spark.createDataFrame(rows, "edit_id bigint, customer_id bigint, first_name string, "
+                                        "last_name string, email string, edited_at timestamp_ntz")
+    log, after = audit_changes(base, edits, block_size=8)
+    got = sorted((r.edit_id, r.customer_id, r.column_name, r.old_value, r.new_value) for r in log.collect())
+    assert got == sorted(expected)
+    final = {r.customer_id: (r.first_name, r.last_name, r.email) for r in after.collect()}
+    assert final == state
