@@ -501,3 +501,45 @@ SELECT id, d AS review_date, CAST(month(d) AS INT) AS month, CAST(date_trunc('mo
        CAST(last_day(d) AS DATE) AS month_end, CAST(d - INTERVAL 30 DAY AS DATE) AS minus_30
 FROM (SELECT id, {VALID_DATE_SQL} AS d FROM listings_raw) WHERE d IS NOT NULL
 """
+
+
+def listings_host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: rows, distinct listings and the host's share of all rows.
+
+    Shows how much of the feed a single host supplies. The per-host aggregate is partial
+    in every task, so a host owning a large share costs no more than any other; the
+    total is a scalar subquery.
+    """
+    df = listings_raw(spark, data_dir)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    per_host = df.groupBy("host_id").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_distinct("id").alias("listings"))
+    return per_host.select("host_id", "rows", "listings",
+                           (F.col("rows") / total).cast("double").alias("row_share"))
+
+
+LISTINGS_HOST_CONCENTRATION_SQL = """
+SELECT host_id, count(*) AS rows, count(DISTINCT id) AS listings,
+       count(*) / (SELECT count(*) FROM listings_raw) AS row_share
+FROM listings_raw GROUP BY host_id
+"""
+
+FILE_DATE_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
+def listing_file_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: the date in its name, its arrival time and how many whole days
+    after that date it arrived (late files change the arrival order)."""
+    files = listing_source_files(spark, data_dir).select("source_file", "arrived_at")
+    named = F.try_to_date(F.regexp_extract("source_file", FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
+    return files.select("source_file", named.alias("file_date"), "arrived_at",
+                        F.datediff(F.col("arrived_at").cast("date"), named).alias("days_late"))
+
+
+LISTING_FILE_ARRIVAL_DELAY_SQL = """
+SELECT source_file, TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS file_date,
+       min(arrived_at) AS arrived_at,
+       CAST(date_diff('day', TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE),
+                      CAST(min(arrived_at) AS DATE)) AS INT) AS days_late
+FROM listings_raw GROUP BY source_file
+"""

@@ -30,6 +30,8 @@ CASES = [
     (L.listings_unpivot, L.LISTINGS_UNPIVOT_SQL),
     (L.listings_availability_status, L.LISTINGS_AVAILABILITY_STATUS_SQL),
     (L.review_date_parts, L.REVIEW_DATE_PARTS_SQL),
+    (L.listings_host_concentration, L.LISTINGS_HOST_CONCENTRATION_SQL),
+    (L.listing_file_arrival_delay, L.LISTING_FILE_ARRIVAL_DELAY_SQL),
 ]
 
 
