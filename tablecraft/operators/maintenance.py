@@ -122,15 +122,25 @@ def running_total(df: DataFrame, key: str, order: str, value: str, block_size: i
         .drop("__blk", "__off")
 
 
+PRICE_LIMIT = Decimal("99999999.99")
+
+
 def compound(price: Column, steps: Column, factor=Decimal("1.10")) -> Column:
     """``price`` raised by ``factor`` ``steps`` times, rounding half up to cents each time.
 
-    Exceeding DECIMAL(10,2) raises (ANSI), so an overflowing price fails the job.
+    A step whose price no longer fits DECIMAL(10,2) fails the job, whatever the session's
+    ANSI setting: the fold runs in a wider decimal and checks the bound itself.
     """
     n = F.least(steps, F.lit(MAX_COMPOUND_STEPS)).cast("int")
-    start = price.cast("decimal(10,2)")
-    return F.aggregate(F.array_repeat(F.lit(0), n), start,
-                       lambda acc, _: round_half_up(acc * F.lit(factor)))
+    start = price.cast("decimal(20,2)")
+
+    def step(acc, _):
+        nxt = F.round(acc * F.lit(factor), 2).cast("decimal(20,2)")
+        too_big = F.abs(nxt) > F.lit(PRICE_LIMIT)
+        return F.when(too_big, F.raise_error(F.lit("repriced book exceeds DECIMAL(10,2)")).cast("decimal(20,2)")) \
+            .otherwise(nxt)
+
+    return F.aggregate(F.array_repeat(F.lit(0), n), start, step).cast("decimal(10,2)")
 
 
 def reprice_on_volume(books: DataFrame, purchases: DataFrame, threshold: int = 10,
