@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.session import run_dir
 from tablecraft.sources.feed import (
-    build_files, read_by_own_header, read_csv_files, read_infer, read_skip_bad, read_typed,
+    build_files, read_by_own_header, read_csv_files, read_infer, read_skip_bad, read_typed, reject_reasons,
 )
 from tablecraft.sources.sinks import insert_into, replace_table
 from tablecraft.sources.tables import LISTING_COLUMNS, LISTING_DDL, read_table
@@ -84,3 +84,10 @@ def feed_typed_copy(spark: SparkSession, data_dir: str, table: str = "feed_typed
     replace_table(spark, table, LISTING_DDL, f"{root.rsplit('/', 1)[0]}/table")
     insert_into(typed, table)
     return spark.table(table)
+
+
+def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rejected feed record: the file, whether its field count was wrong or a value
+    did not convert, and the first such column with its text."""
+    lines, root = _built(spark, data_dir, "feed_reject_reasons")
+    return reject_reasons(spark, lines, root, LISTING_TYPES)

@@ -175,3 +175,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def reject_reasons(spark: SparkSession, lines: DataFrame, root: str, types: dict[str, str]) -> DataFrame:
+    """Why each rejected record was rejected: 'field_count' when its field count differs
+    from its file's header, else 'bad_value' with the first column (in header order)
+    whose non-empty text does not convert to the column's type, and that text."""
+    frames = []
+    for columns, files in file_headers(lines):
+        ddl = ", ".join(f"`{c}` STRING" for c in columns) + ", _corrupt_record STRING"
+        df = read_csv_files(spark, _paths(root, files), schema=ddl, columnNameOfCorruptRecord="_corrupt_record")
+        known = [c for c in columns if c in types and types[c].upper() != "STRING"]
+        bad = [F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast(types[c]).isNull() for c in known]
+        first_col = F.coalesce(*[F.when(b, F.lit(c)) for b, c in zip(bad, known)], F.lit(None).cast("string"))
+        first_val = F.coalesce(*[F.when(b, F.col(f"`{c}`")) for b, c in zip(bad, known)], F.lit(None).cast("string"))
+        miscount = F.col("_corrupt_record").isNotNull()
+        frames.append(df.select(
+            relative_name(root).alias("file_name"),
+            F.when(miscount, F.lit("field_count")).when(first_col.isNotNull(), F.lit("bad_value")).alias("reason"),
+            F.when(~miscount, first_col).alias("column_name"),
+            F.when(~miscount, first_val).alias("bad_value")))
+    return _union(frames).filter(F.col("reason").isNotNull())

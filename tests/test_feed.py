@@ -120,3 +120,22 @@ def test_infer_load_reads_every_record(spark, folder):
     assert df.count() == sum(len(recs) for _, recs in _files(folder).values())
     assert "license" in df.columns and "file_name" in df.columns
     df.write.format("noop").mode("overwrite").save()
+
+
+def test_reject_reasons(spark, folder):
+    want = []
+    for f, (hdr, recs) in _files(folder).items():
+        for r in recs:
+            if len(r) != len(hdr):
+                want.append((f, "field_count", None, None))
+                continue
+            d = dict(zip(hdr, r))
+            for c in LISTING_COLUMNS:
+                if c in INT_COLUMNS | BIGINT_COLUMNS | DOUBLE_COLUMNS and d[c] != "" and _convert(c, d[c]) is None:
+                    want.append((f, "bad_value", c, d[c]))
+                    break
+    got = FD.feed_reject_reasons(spark, folder)
+    assert got.columns == ["file_name", "reason", "column_name", "bad_value"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    total = sum(len(recs) for _, recs in _files(folder).values())
+    assert len(want) == total - FD.feed_load_skip_bad(spark, folder).count()
