@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numeric import round_half_up
+from tablecraft.operators.ordering import previous_values
 
 # Compounding a 10% rise with rounding to cents: magnitudes of 0.04 and below are fixed
 # points (the rise rounds away), and every magnitude of 0.05 or more passes 99999999.99
@@ -62,28 +63,18 @@ def audit_changes(base: DataFrame, edits: DataFrame, key: str = "customer_id",
     of keys absent from ``base`` are ignored. Returns the change log and the table after
     all edits.
 
-    A key's edits are cut into blocks of ``block_size`` consecutive ``order`` values.
-    Inside a block the previous record comes from ``lag``; the first edit of a block takes
-    the last record of the key's previous block (one small row per key and block, found by
-    a partial aggregate and a window over blocks). No task holds more than one block of a
-    key, however many edits that key has.
+    A key's edits are cut into blocks of ``block_size`` consecutive ``order`` values and
+    the previous record is carried across blocks (``previous_values``), so no task holds
+    more than one block of a key, however many edits that key has.
     """
     known = edits.join(base.select(key), key, "left_semi")
-    seq, blk = "__seq", "__blk"
+    seq = "__seq"
     states = base.select(key, *columns, F.lit(0).alias(seq), F.lit(None).cast("bigint").alias(order),
                          F.lit(None).cast("timestamp_ntz").alias(at)) \
         .unionByName(known.select(key, *columns, F.lit(1).alias(seq), F.col(order).cast("bigint"),
                                   F.col(at).cast("timestamp_ntz")))
-    states = states.withColumn(blk, F.when(F.col(seq) == 0, F.lit(-1))
-                               .otherwise(F.expr(f"`{order}` div {block_size}")).cast("bigint"))
-    record = F.struct(F.col(seq).alias("s"), F.col(order).alias("o"), *[F.col(c) for c in columns])
-    last = states.groupBy(key, blk).agg(F.max(record).alias("__last"))
-    carried = last.select(key, blk, F.lag("__last").over(Window.partitionBy(key).orderBy(blk)).alias("__prev"))
-    inside = Window.partitionBy(key, blk).orderBy(seq, order)
-    first_in_block = F.lag(F.col(seq)).over(inside).isNull()
-    with_old = states.join(carried, [key, blk]).select(
-        "*", *[F.when(first_in_block, F.col(f"__prev.{c}")).otherwise(F.lag(c).over(inside)).alias(f"__old_{c}")
-               for c in columns])
+    block = F.when(F.col(seq) == 0, F.lit(-1)).otherwise(F.expr(f"`{order}` div {block_size}"))
+    with_old = previous_values(states, key, [seq, order], block, columns, prefix="__old_")
     changes = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"__old_{c}").cast("string").alias("old_value"),
                  F.col(c).cast("string").alias("new_value"),
@@ -94,6 +85,7 @@ def audit_changes(base: DataFrame, edits: DataFrame, key: str = "customer_id",
         .filter("__diff").select(
             F.col(order).alias(order), key, "column_name", "old_value", "new_value",
             F.col(at).alias("changed_at"), F.lit(actor).alias("changed_by"))
+    record = F.struct(F.col(seq).alias("s"), F.col(order).alias("o"), *[F.col(c) for c in columns])
     final = states.groupBy(key).agg(F.max(record).alias("__last")) \
         .select(key, *[F.col(f"__last.{c}").alias(c) for c in columns])
     after = base.drop(*columns).join(final, key).select(*base.columns)

@@ -56,3 +56,30 @@ def slice_rows(df: DataFrame, order: Sequence[Column], lo: int, hi: int,
     else:
         numbered = with_positions(df, order, name=name, start=0)
     return numbered.filter((F.col(name) >= lo) & (F.col(name) < hi))
+
+
+def previous_values(df: DataFrame, key: str, order: Sequence[str], block: Column,
+                    values: Sequence[str], prefix: str = "previous_") -> DataFrame:
+    """Add, per row, the ``values`` of the row before it among rows of the same ``key`` in
+    ``order`` (ascending, NULL first), plus ``has_previous``.
+
+    ``block`` maps each row to a block number that never decreases along ``order`` (for
+    example an id or a time divided by a block size). Inside a block the previous row comes
+    from ``lag``; the first row of a block takes the last row of the key's previous block,
+    found by a partial aggregate (one row per key and block) and a window over blocks. So
+    one key with a huge number of rows is spread over its blocks instead of one task.
+    """
+    blk = "__tc_blk"
+    data = df.withColumn(blk, block.cast("bigint"))
+    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)] + [F.col(v).alias(f"v{i}")
+                                                                        for i, v in enumerate(values)]
+    last = data.groupBy(key, blk).agg(F.max(F.struct(*fields)).alias("__tc_last"))
+    carried = last.select(key, blk, F.lag("__tc_last").over(Window.partitionBy(key).orderBy(blk)).alias("__tc_prev"))
+    inside = Window.partitionBy(key, blk).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    first = F.row_number().over(inside) == 1
+    out = data.join(carried, [key, blk]).select(
+        "*",
+        *[F.when(first, F.col(f"__tc_prev.v{i}")).otherwise(F.lag(v).over(inside)).alias(f"{prefix}{v}")
+          for i, v in enumerate(values)],
+        F.when(first, F.col("__tc_prev").isNotNull()).otherwise(F.lit(True)).alias("has_previous"))
+    return out.drop(blk, "__tc_prev")

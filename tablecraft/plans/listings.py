@@ -17,7 +17,7 @@ from tablecraft.functions.dates import valid_date
 from tablecraft.operators.aggregates import (
     average_rank, box_stats, describe, grouped_means, pivot_grid, value_counts,
 )
-from tablecraft.operators.ordering import slice_rows, top_k, with_positions
+from tablecraft.operators.ordering import previous_values, slice_rows, top_k, with_positions
 from tablecraft.operators.timeseries import (
     month_of_year_means, monthly_resample, rolling_group_means, seasonal_means,
 )
@@ -543,3 +543,28 @@ SELECT source_file, TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-
                       CAST(min(arrived_at) AS DATE)) AS INT) AS days_late
 FROM listings_raw GROUP BY source_file
 """
+
+
+def listings_price_changes(spark: SparkSession, data_dir: str, block_days: int = 1) -> DataFrame:
+    """Rows whose price differs (NULL-safe) from the same listing's previous row in arrival
+    order, with the previous price and the change.
+
+    The previous row is found per listing in blocks of ``block_days`` arrival days, with
+    the last row of the previous block carried over, so a listing repeated in every file
+    never sits in one task.
+    """
+    df = listings_raw(spark, data_dir).select("id", "source_file", "arrived_at", "price")
+    day = F.datediff(F.col("arrived_at").cast("date"), F.lit("1970-01-01").cast("date"))
+    block = F.floor(day / F.lit(block_days))
+    out = previous_values(df, "id", ["arrived_at", "price", "source_file"], block, ["price"])
+    changed = out.filter(F.col("has_previous") & ~F.col("previous_price").eqNullSafe(F.col("price")))
+    return changed.select("id", "source_file", "arrived_at", "previous_price", "price",
+                          (F.col("price") - F.col("previous_price")).alias("price_change"))
+
+
+LISTINGS_PRICE_CHANGES_SQL = """
+SELECT id, source_file, arrived_at, previous_price, price, price - previous_price AS price_change FROM (
+  SELECT id, source_file, arrived_at, price, lag(price) OVER w AS previous_price, row_number() OVER w AS rn
+  FROM listings_raw WINDOW w AS (PARTITION BY id ORDER BY arrived_at, price ASC NULLS FIRST, source_file ASC NULLS FIRST))
+WHERE rn > 1 AND previous_price IS DISTINCT FROM price
+"""

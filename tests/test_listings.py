@@ -32,6 +32,7 @@ CASES = [
     (L.review_date_parts, L.REVIEW_DATE_PARTS_SQL),
     (L.listings_host_concentration, L.LISTINGS_HOST_CONCENTRATION_SQL),
     (L.listing_file_arrival_delay, L.LISTING_FILE_ARRIVAL_DELAY_SQL),
+    (L.listings_price_changes, L.LISTINGS_PRICE_CHANGES_SQL),
 ]
 
 
@@ -74,3 +75,17 @@ def test_approx_distinct_hosts_within_five_percent(spark, odd):
         rows, hosts = exact[row.neighbourhood_group]
         assert row.rows == rows
         assert abs(row.hosts - hosts) <= 0.05 * hosts
+
+
+def test_price_changes_across_blocks(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    # Made-up rows: one listing arriving over several days, with repeats and a NULL price.
+    prices = [100, 100, 120, None, None, 90, 90, 95]
+    rows = [(7, f"f{i}.csv", dt.datetime(2020, 7, 1) + dt.timedelta(hours=11 * i), p) for i, p in enumerate(prices)]
+    df = spark.createDataFrame(rows, "id bigint, source_file string, arrived_at timestamp_ntz, price int")
+    from tablecraft.operators.ordering import previous_values
+    day = F.datediff(F.col("arrived_at").cast("date"), F.lit("1970-01-01").cast("date"))
+    out = previous_values(df, "id", ["arrived_at", "price", "source_file"], day, ["price"]).orderBy("arrived_at")
+    got = [(r.previous_price, r.has_previous) for r in out.collect()]
+    assert got == [(None, False)] + [(p, True) for p in prices[:-1]]
