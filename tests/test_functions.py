@@ -111,3 +111,15 @@ def test_scale_by_percent_exact(spark):
     from tablecraft.functions import scale_by_percent
     df = spark.createDataFrame([(Decimal("99.99"),)], "p decimal(10,2)")
     assert df.select(scale_by_percent(F.col("p"), 10)).first()[0] == Decimal("109.9890")
+
+
+def test_positions_across_many_partitions(spark):
+    import random
+    from tablecraft.operators.ordering import with_positions
+    rnd = random.Random(7)
+    rows = [(rnd.randint(0, 50), rnd.choice([None, 1, 2, 3]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int").repartition(13)
+    order = [F.col("a").desc(), F.col("b").asc_nulls_last(), F.col("c").asc()]
+    got = [(r.position, r.c) for r in with_positions(df, order, start=1).collect()]
+    expected = sorted(rows, key=lambda r: (-r[0], r[1] is None, r[1] or 0, r[2]))
+    assert sorted(got) == [(i + 1, r[2]) for i, r in enumerate(expected)]
