@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.session import shared_dir
 
-# Slices that end within this many rows are taken as a bounded top-k.
-TOP_K_LIMIT = 100_000
+# Slices that end within this many rows are taken as a bounded top-k: each task keeps at
+# most this many rows and one task merges them, so the bound keeps that merge small.
+TOP_K_LIMIT = 10_000
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
