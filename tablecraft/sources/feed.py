@@ -74,13 +74,19 @@ def build_files(lines: DataFrame, root: str, partitions: int | None = None) -> D
 
 
 def file_headers(lines: DataFrame) -> list[tuple[tuple[str, ...], list[str]]]:
-    """Distinct header layouts and the files having each (file names only, not data)."""
-    heads = lines.filter(F.col("line_no") == 1).groupBy("line") \
-        .agg(F.sort_array(F.collect_set("file_name")).alias("files")).collect()
+    """Distinct header layouts and the files having each.
+
+    Only (header, file name) pairs reach the driver, one per file, the same metadata
+    Spark's own file listing holds; they are grouped by layout there.
+    """
+    pairs = lines.filter(F.col("line_no") == 1).select("line", "file_name").distinct().collect()
+    layouts: dict[str, list[str]] = {}
+    for row in pairs:
+        layouts.setdefault(row.line, []).append(row.file_name)
     out = []
-    for row in heads:
-        columns = tuple(next(csv.reader(io.StringIO(row.line))))
-        out.append((columns, list(row.files)))
+    for line, files in layouts.items():
+        columns = tuple(next(csv.reader(io.StringIO(line))))
+        out.append((columns, sorted(files)))
     return sorted(out)
 
 
