@@ -10,7 +10,7 @@ and only deduplication adds a shuffle (by id, after a partial aggregate).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,7 +157,3 @@ def dedupe_first(df: DataFrame, key: str = "id") -> DataFrame:
     best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("__tc_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"__tc_best.{c}").alias(c) for c in rest]) \
         .select(*df.columns)
-
-
-def with_policy(policy: CleaningPolicy, **changes) -> CleaningPolicy:
-    return replace(policy, **changes)
