@@ -91,3 +91,18 @@ def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     did not convert, and the first such column with its text."""
     lines, root = _built(spark, data_dir, "feed_reject_reasons")
     return reject_reasons(spark, lines, root, LISTING_TYPES)
+
+
+def feed_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records (all 16 values equal, NULL equal to NULL) found in more than one file:
+    the record, the number of files and copies, and the first and last file by name.
+
+    One aggregation over the typed records, partial in every task, so a record copied into
+    every file costs no more than any other.
+    """
+    _, root = _built(spark, data_dir, "feed_repeated_records")
+    records = read_typed(spark, root, [f"{root}/{d}" for d in FEED_LAYOUT_FOLDERS])
+    grouped = records.groupBy(*LISTING_COLUMNS).agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("copies"),
+        F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
+    return grouped.filter(F.col("files") > 1)

@@ -139,3 +139,31 @@ def test_reject_reasons(spark, folder):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     total = sum(len(recs) for _, recs in _files(folder).values())
     assert len(want) == total - FD.feed_load_skip_bad(spark, folder).count()
+
+
+def test_repeated_records(spark, folder):
+    from collections import defaultdict
+    seen = defaultdict(list)
+    for row in _typed_rows(folder):
+        seen[row[:-1]].append(row[-1])
+    want = [(*k, len(set(v)), len(v), min(v), max(v)) for k, v in seen.items() if len(set(v)) > 1]
+    got = FD.feed_repeated_records(spark, folder)
+    assert got.columns == [*LISTING_COLUMNS, "files", "copies", "first_file", "last_file"]
+    _same(got, want)
+
+
+def test_repeated_records_made_up_feed(spark, tmp_path):
+    # Made-up feed: one record copied into two files (with an empty field), one record once.
+    header = ",".join(LISTING_COLUMNS)
+    rec = '1,"Flat, ""sunny""",2,Ann,Bronx,X,40.8,-73.9,Private room,50,1,0,,,1,10'
+    other = "9,Other,2,Ann,Bronx,X,40.8,-73.9,Private room,70,1,0,,,1,10"
+    rows = [("feed/v1/a.csv", 1, header), ("feed/v1/a.csv", 2, rec), ("feed/v1/a.csv", 3, other),
+            ("feed/v1/b.csv", 1, header), ("feed/v1/b.csv", 2, rec), ("feed/v2/c.csv", 1, header),
+            ("feed/v2/c.csv", 2, rec)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string") \
+        .write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = FD.feed_repeated_records(spark, str(tmp_path)).collect()
+    assert len(got) == 1
+    row = got[0]
+    assert (row.id, row.name, row.files, row.copies) == (1, 'Flat, "sunny"', 3, 3)
+    assert (row.first_file, row.last_file) == ("feed/v1/a.csv", "feed/v2/c.csv")
