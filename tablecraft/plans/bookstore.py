@@ -126,23 +126,25 @@ def archive_old_purchases(spark: SparkSession, data_dir: str, cutoff: dt.date =
 
 def archive_purchases(spark: SparkSession, purchases: DataFrame, books: DataFrame, customers: DataFrame,
                       cutoff, archive_path: str, live_path: str) -> DataFrame:
-    """One archiving run against an archive folder that may already hold rows."""
+    """One archiving run against an archive folder that may already hold rows.
+
+    The split is a deterministic function of the inputs (filters and key lookups), so
+    the archive and the live table are each computed from it without staging a copy of
+    all purchases. The archive is appended first, skipping sales it already holds; the
+    live table is then written without any archived sale.
+    """
     tagged = archive_split(purchases, books, customers, cutoff)
-    staged_path = f"{live_path}__tagged"
-    # Tag once and write, so the archive and the live table come from the same split.
-    tagged.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    candidates = staged.filter(F.col("__state") == "archive").drop("__state")
+    candidates = tagged.filter(F.col("__state") == "archive").drop("__state")
     existing = _existing(spark, archive_path, purchases.schema)
     if existing is not None:
         candidates = candidates.join(existing.select("sale_id"), "sale_id", "left_anti")
     candidates.write.mode("append").parquet(archive_path)
     archive = spark.read.parquet(archive_path).select(*purchases.columns)
-    live = staged.filter(F.col("__state") != "archive").drop("__state") \
+    live = tagged.filter(F.col("__state") != "archive").drop("__state") \
         .join(archive.select("sale_id"), "sale_id", "left_anti")
     live.write.mode("overwrite").parquet(live_path)
-    rejected = staged.agg(F.count_if(F.col("__state") == "rejected").alias("rejected")).collect()[0][0]
-    log.info("archive: rejected rows %s", rejected)
+    rejected = tagged.agg(F.count_if(F.col("__state") == "rejected")).first()[0]
+    log.info("archive: rejected rows kept live %s", rejected)
     return archive
 
 
