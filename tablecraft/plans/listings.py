@@ -568,3 +568,37 @@ SELECT id, source_file, arrived_at, previous_price, price, price - previous_pric
   FROM listings_raw WINDOW w AS (PARTITION BY id ORDER BY arrived_at, price ASC NULLS FIRST, source_file ASC NULLS FIRST))
 WHERE rn > 1 AND previous_price IS DISTINCT FROM price
 """
+
+
+HISTORY_VALUE_COLUMNS = ("name", "host_id", "host_name", "neighbourhood_group", "neighbourhood", "latitude",
+                         "longitude", "room_type", "price", "minimum_nights", "number_of_reviews", "last_review",
+                         "reviews_per_month", "calculated_host_listings_count", "availability_365")
+
+
+def listings_id_history(spark: SparkSession, data_dir: str, block_days: int = 1) -> DataFrame:
+    """Each listing's versions in arrival order: its first row, and every later row whose
+    values differ (NULL-safe) from the listing's previous row.
+
+    The previous row comes from ``previous_values`` in blocks of ``block_days`` arrival
+    days, so a listing present in every file is spread over its blocks.
+    """
+    df = listings_raw(spark, data_dir)
+    day = F.datediff(F.col("arrived_at").cast("date"), F.lit("1970-01-01").cast("date"))
+    order = ["arrived_at", "price", "source_file", *[c for c in HISTORY_VALUE_COLUMNS if c != "price"]]
+    out = previous_values(df, "id", order, F.floor(day / F.lit(block_days)), HISTORY_VALUE_COLUMNS,
+                          prefix="__prev_")
+    changed = F.lit(False)
+    for c in HISTORY_VALUE_COLUMNS:
+        changed = changed | ~F.col(f"__prev_{c}").eqNullSafe(F.col(c))
+    versions = out.filter(~F.col("has_previous") | changed)
+    return versions.select("id", "source_file", "arrived_at", *HISTORY_VALUE_COLUMNS)
+
+
+LISTINGS_ID_HISTORY_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER w AS rn,
+  {', '.join(f'lag({c}) OVER w AS p_{c}' for c in HISTORY_VALUE_COLUMNS)}
+  FROM listings_raw WINDOW w AS (PARTITION BY id ORDER BY arrived_at, price ASC NULLS FIRST, source_file ASC NULLS FIRST,
+    {', '.join(f'{c} ASC NULLS FIRST' for c in HISTORY_VALUE_COLUMNS if c != 'price')}))
+SELECT id, source_file, arrived_at, {', '.join(HISTORY_VALUE_COLUMNS)} FROM o
+WHERE rn = 1 OR {' OR '.join(f'p_{c} IS DISTINCT FROM {c}' for c in HISTORY_VALUE_COLUMNS)}
+"""

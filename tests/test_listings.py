@@ -33,6 +33,7 @@ CASES = [
     (L.listings_host_concentration, L.LISTINGS_HOST_CONCENTRATION_SQL),
     (L.listing_file_arrival_delay, L.LISTING_FILE_ARRIVAL_DELAY_SQL),
     (L.listings_price_changes, L.LISTINGS_PRICE_CHANGES_SQL),
+    (L.listings_id_history, L.LISTINGS_ID_HISTORY_SQL),
 ]
 
 
