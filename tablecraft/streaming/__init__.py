@@ -1,0 +1 @@
+"""Structured Streaming: landing files, file-stream ingestion and stateful repricing."""
