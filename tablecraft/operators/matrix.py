@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.ordering import with_positions
-from tablecraft.session import shared_dir
+from tablecraft.session import ship_to_executors
 
 
 class ShapeError(ValueError):
@@ -159,7 +159,7 @@ def write_npy_shards(m: DataFrame, path: str, rows_per_shard: int = 65_536) -> D
     most one shard's rows; a block with gaps in its ids is cut into runs of consecutive
     ids so every shard's row ids are its name plus the array index.
     """
-    shared_dir(m.sparkSession)
+    ship_to_executors(m.sparkSession)
     target = path
 
     def write_block(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -192,6 +192,7 @@ def write_npy_shards(m: DataFrame, path: str, rows_per_shard: int = 65_536) -> D
 
 def read_npy_shards(spark, path: str) -> DataFrame:
     """Read ``.npy`` shards written by ``write_npy_shards`` back into rows."""
+    ship_to_executors(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npy").load(path) \
         .select("path", "content")
 

@@ -8,6 +8,7 @@ executor can reach. A local session without the setting gets a fresh folder of i
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -64,3 +65,33 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make ``tablecraft`` importable in executor Python workers.
+
+    Operators that run Python on executors (pandas batch writers and readers, the
+    stateful repricing function) refer to functions of this package, which the workers
+    import by name. Where the package is not installed on the executors, a zip of it is
+    written once per application to the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "pyfiles")
+    local = target.replace("file:", "", 1) if "://" not in target or target.startswith("file:") else None
+    staging = local if local is not None else tempfile.mkdtemp(prefix="tablecraft-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tablecraft"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tablecraft")
+    if local is None:
+        from pyarrow import fs
+        filesystem, path = fs.FileSystem.from_uri(target)
+        with open(archive, "rb") as src, filesystem.open_output_stream(f"{path}/tablecraft.zip") as dst:
+            dst.write(src.read())
+        archive = f"{target}/tablecraft.zip"
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

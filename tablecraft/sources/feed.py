@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.session import shared_dir
+from tablecraft.session import ship_to_executors
 from tablecraft.sources.sinks import CSV_READ_OPTIONS
 from tablecraft.sources.tables import LISTING_COLUMNS, LISTING_DDL
 
@@ -40,7 +40,7 @@ def build_files(lines: DataFrame, root: str, partitions: int | None = None) -> D
     rows are copies and are written once.
     """
     spark = lines.sparkSession
-    shared_dir(spark)
+    ship_to_executors(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Hash partitioning by file_name already clusters (file_name, line_no), so dropping
     # copies needs no second shuffle.

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablecraft.operators.maintenance import MAX_COMPOUND_STEPS
+from tablecraft.session import ship_to_executors
 
 CENT = Decimal("0.01")
 PRICE_LIMIT = Decimal("99999999.99")
@@ -74,6 +75,7 @@ def reprice_state_function(threshold: int, factor: Decimal):
 def repriced_updates(purchases: DataFrame, books: DataFrame, threshold: int = 10,
                      factor: Decimal = Decimal("1.10")) -> DataFrame:
     """Per batch, the new (price, rises) of every book that had a sale in the batch."""
+    ship_to_executors(purchases.sparkSession)
     sales = purchases.select("sale_id", "book_id", "quantity") \
         .join(books.select("book_id", F.col("price").cast("string").alias("list_price")), "book_id")
     return sales.groupBy("book_id").applyInPandasWithState(
