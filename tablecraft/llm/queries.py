@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm.exact_dedup import mark_copies
 from tablecraft.llm.language_id import identify_languages, learn_dictionaries
+from tablecraft.llm.near_dedup import link_similar
 from tablecraft.llm.packing import pack_pieces, token_pieces
 from tablecraft.llm.piece_spans import encode_pieces
 from tablecraft.llm.quality_sampling import resample
@@ -79,3 +80,8 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
     return resample(docs, share, "good")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return link_similar(read_table(spark, data_dir, "documents").select("doc_id", "text"))
