@@ -18,6 +18,7 @@ from tablecraft.llm.packing import pack_pieces, token_pieces
 from tablecraft.llm.piece_spans import encode_pieces
 from tablecraft.llm.quality_sampling import resample
 from tablecraft.llm.secrets import learn_network, scan_secrets
+from tablecraft.llm.vector_search import top_products
 from tablecraft.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -85,3 +86,12 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return link_similar(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    vectors = (read_table(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull() & finite)
+               .select("vec_id", whole.alias("vector")))
+    return top_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
