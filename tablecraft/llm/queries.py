@@ -17,6 +17,7 @@ from tablecraft.llm.near_dedup import link_similar
 from tablecraft.llm.packing import pack_pieces, token_pieces
 from tablecraft.llm.piece_spans import encode_pieces
 from tablecraft.llm.quality_sampling import resample
+from tablecraft.llm.repeated_passages import remove_repeats
 from tablecraft.llm.secrets import learn_network, scan_secrets
 from tablecraft.llm.vector_search import top_products
 from tablecraft.sources.tables import read_table
@@ -95,3 +96,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = (read_table(spark, data_dir, "embeddings").where(F.col("vec_id").isNotNull() & finite)
                .select("vec_id", whole.alias("vector")))
     return top_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    found = remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
