@@ -136,7 +136,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = (versions[owner] << 32) + found["start"] - begins[owner]
             id_ = np.array(ids, np.int64)[owner]
             later = later_ones(found["anchor"], found["content"], id_, place)
-            yield _rows(found["anchor"], found["content"], id_, place, found["count"], found["lead"], later)
+            # Rows that are done go to any task, so a passage with many copies burdens none.
+            anchor = np.where(later, mix(place.view(np.uint64) ^ mix(id_.view(np.uint64))), found["anchor"])
+            yield _rows(anchor, found["content"], id_, place, found["count"], found["lead"], later)
 
 
 def text_version(text: bytes) -> int:
