@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tablecraft.llm.components import connected_components
-from tablecraft.llm.near_dedup import link_similar, shingles, signatures
+from tablecraft.llm.near_dedup import link_similar, may_be_similar, shingles, signatures, sketch
 from tablecraft.llm.queries import similar_documents
 
 
@@ -79,6 +79,10 @@ def test_similar_sets_share_a_signature(size):
         frequent = np.sort(rng.choice(a, len(a) // 4, replace=False))
         for other in (b, c):
             assert np.intersect1d(signatures(a, frequent), signatures(other, frequent)).size
+            assert may_be_similar(sketch(a), sketch(other), len(a) + len(other))
+    if size > 60:
+        other = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        assert not may_be_similar(sketch(a), sketch(other), len(a) + len(other))
 
 
 def test_components(spark):
