@@ -7,7 +7,7 @@ the table (and any log) as a DataFrame; the caller writes it to a new location.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,28 @@ from pyspark.sql import functions as F
 from tablecraft.functions.numeric import round_half_up
 from tablecraft.operators.ordering import previous_values
 
-# Compounding a 10% rise with rounding to cents: magnitudes of 0.04 and below are fixed
-# points (the rise rounds away), and every magnitude of 0.05 or more passes 99999999.99
-# within 223 rises. Folding at most this many rises therefore gives the exact result.
-MAX_COMPOUND_STEPS = 256
+CENT = Decimal("0.01")
+PRICE_LIMIT = Decimal("99999999.99")
+
+
+def most_rises(factor: Decimal) -> int:
+    """After how many changes by ``factor`` every price stands still or is past the limit.
+
+    Small prices do not move, because the change rounds away. A rising price takes longest
+    from the smallest one that moves, a falling one from the limit.
+    """
+    if factor == 1:
+        return 0
+    price = PRICE_LIMIT
+    if factor > 1:
+        price = max(CENT, (CENT / 2 / (factor - 1)).quantize(CENT, ROUND_CEILING))
+    rises = 0
+    while price <= PRICE_LIMIT:
+        price, before = (price * factor).quantize(CENT, ROUND_HALF_UP), price
+        rises += 1
+        if price == before:
+            break
+    return rises
 
 
 def bulk_update_prices(books: DataFrame, genre_id: int, percent) -> tuple[DataFrame, DataFrame]:
@@ -114,16 +132,13 @@ def running_total(df: DataFrame, key: str, order: str, value: str, block_size: i
         .drop("__blk", "__off")
 
 
-PRICE_LIMIT = Decimal("99999999.99")
-
-
 def compound(price: Column, steps: Column, factor=Decimal("1.10")) -> Column:
     """``price`` raised by ``factor`` ``steps`` times, rounding half up to cents each time.
 
     A step whose price no longer fits DECIMAL(10,2) fails the job, whatever the session's
     ANSI setting: the fold runs in a wider decimal and checks the bound itself.
     """
-    n = F.least(steps, F.lit(MAX_COMPOUND_STEPS)).cast("int")
+    n = F.least(steps, F.lit(most_rises(Decimal(factor)))).cast("int")
     start = price.cast("decimal(20,2)")
 
     def step(acc, _):

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.session import shared_dir
 
-# Slices that end within this many rows are taken as a bounded top-k: each task keeps at
-# most this many rows and one task merges them, so the bound keeps that merge small.
-TOP_K_LIMIT = 10_000
-
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                    start: int = 0) -> DataFrame:
@@ -49,16 +45,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
     return head.withColumn(name, (F.row_number().over(w) - 1 + start).cast("bigint"))
 
 
-def slice_rows(df: DataFrame, order: Sequence[Column], lo: int, hi: int,
-               name: str = "position") -> DataFrame:
-    """Rows at 0-based positions ``lo <= p < hi`` of ``order``, with ``p``."""
-    if hi <= TOP_K_LIMIT:
-        numbered = top_k(df, order, hi, name=name, start=0)
-    else:
-        numbered = with_positions(df, order, name=name, start=0)
-    return numbered.filter((F.col(name) >= lo) & (F.col(name) < hi))
-
-
 def previous_values(df: DataFrame, key: str, order: Sequence[str], block: Column,
                     values: Sequence[str], prefix: str = "previous_") -> DataFrame:
     """Add, per row, the ``values`` of the row before it among rows of the same ``key`` in

@@ -23,7 +23,7 @@ from tablecraft.operators.maintenance import (
     archive_split, audit_changes, backdate_join_dates as backdate, bulk_update_prices,
     reprice_on_volume as reprice,
 )
-from tablecraft.session import run_dir
+from tablecraft.session import job_dir, run_dir
 from tablecraft.sources.tables import read_table
 
 log = logging.getLogger("tablecraft")
@@ -113,9 +113,9 @@ def archive_old_purchases(spark: SparkSession, data_dir: str, cutoff: dt.date =
     archive table; returns the archive rows with their original sale ids.
 
     The archive is written first, then the live table without archived rows; a rerun
-    against the same archive appends only sales it does not hold yet.
+    over the same data folder finds that archive and appends only sales it does not hold yet.
     """
-    folder = run_dir(spark, "archive_old_purchases")
+    folder = job_dir(spark, "archive_old_purchases", data_dir)
     archive_path = f"{folder}/archive"
     live_path = f"{folder}/live"
     purchases = _t(spark, data_dir, "book_purchases")

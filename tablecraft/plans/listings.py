@@ -17,7 +17,7 @@ from tablecraft.functions.dates import valid_date
 from tablecraft.operators.aggregates import (
     average_rank, box_stats, describe, grouped_means, pivot_grid, value_counts,
 )
-from tablecraft.operators.ordering import previous_values, slice_rows, top_k, with_positions
+from tablecraft.operators.ordering import previous_values, top_k, with_positions
 from tablecraft.operators.timeseries import (
     month_of_year_means, monthly_resample, rolling_group_means, seasonal_means,
 )
@@ -341,7 +341,8 @@ def listings_slice_by_position(spark: SparkSession, data_dir: str, start: int =
     """Rows at 0-based positions ``start <= p < end`` of the raw order, first five columns."""
     cols = ["id", "name", "host_id", "host_name", "neighbourhood_group"]
     df = listings_raw(spark, data_dir)
-    return slice_rows(df, raw_order(), start, end).select("position", *cols)
+    # The slice lies near the start of the order, so a top-k reaches it without a full sort.
+    return top_k(df, raw_order(), end, start=0).where(F.col("position") >= start).select("position", *cols)
 
 
 def _raw_positions_sql():
@@ -358,7 +359,7 @@ def listings_slice_by_label(spark: SparkSession, data_dir: str, first: int = 100
                             last: int = 200) -> DataFrame:
     """Rows labelled ``first`` to ``last`` inclusive, labels being 0-based positions."""
     df = listings_raw(spark, data_dir)
-    return slice_rows(df, raw_order(), first, last + 1, name="label") \
+    return top_k(df, raw_order(), last + 1, name="label", start=0).where(F.col("label") >= first) \
         .select("label", "id", "name", "price")
 
 

@@ -7,6 +7,7 @@ executor can reach. A local session without the setting gets a fresh folder of i
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -67,6 +68,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of a job over one data folder, where a rerun finds its output."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tablecraft/{job}/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

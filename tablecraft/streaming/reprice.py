@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tablecraft.operators.maintenance import MAX_COMPOUND_STEPS
+from tablecraft.operators.maintenance import CENT, PRICE_LIMIT
 from tablecraft.session import ship_to_executors
 
-CENT = Decimal("0.01")
-PRICE_LIMIT = Decimal("99999999.99")
 OUTPUT_SCHEMA = "book_id bigint, price decimal(10,2), rises bigint"
 STATE_SCHEMA = "total bigint, price string, rises bigint"
 
@@ -36,12 +34,11 @@ class PriceOverflow(ArithmeticError):
 def compound_price(price: Decimal | None, steps: int, factor: Decimal) -> Decimal | None:
     """``price`` raised ``steps`` times, rounding half up to cents each time.
 
-    Magnitudes of 0.04 and below never move and larger ones overflow within
-    ``MAX_COMPOUND_STEPS`` rises, so at most that many steps are taken.
+    The steps end early when the price no longer moves, and fail when it passes the limit.
     """
     if price is None:
         return None
-    for _ in range(min(steps, MAX_COMPOUND_STEPS)):
+    for _ in range(steps):
         nxt = (price * factor).quantize(CENT, ROUND_HALF_UP)
         if abs(nxt) > PRICE_LIMIT:
             raise PriceOverflow(f"price {price} x {factor} exceeds DECIMAL(10,2)")

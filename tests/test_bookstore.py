@@ -133,3 +133,21 @@ def test_audit_blocks_carry_previous_record(spark):
     assert got == sorted(expected)
     final = {r.customer_id: (r.first_name, r.last_name, r.email) for r in after.collect()}
     assert final == state
+
+
+def test_small_rises_compound_without_a_cap(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from tablecraft.operators.maintenance import compound
+    from tablecraft.streaming.reprice import compound_price
+
+    one = spark.sql("select cast(10 as decimal(10,2)) price, 300 steps")
+    assert one.select(compound(F.col("price"), F.col("steps"), Decimal("1.01"))).first()[0] == Decimal("197.85")
+    assert compound_price(Decimal("10.00"), 300, Decimal("1.01")) == Decimal("197.85")
+
+
+def test_archive_job_rerun_finds_its_archive(spark, sf01):
+    before = B.archive_old_purchases(spark, sf01).count()
+    assert B.archive_old_purchases(spark, sf01).count() == before
