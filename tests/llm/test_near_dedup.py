@@ -2,10 +2,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablecraft.llm.components import connected_components
-from tablecraft.llm.near_dedup import link_similar, may_be_similar, shingles, signatures, sketch
+from tablecraft.llm.near_dedup import link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
 from tablecraft.llm.queries import similar_documents
 
 
@@ -76,7 +77,7 @@ def test_similar_sets_share_a_signature(size):
         change = len(a) * 25 // 175
         b = np.unique(np.r_[a[change:], rng.integers(0, 2**63, change).astype(np.uint64)])
         c = np.unique(np.r_[a, rng.integers(0, 2**63, len(a) // 3).astype(np.uint64)])
-        frequent = np.sort(rng.choice(a, len(a) // 4, replace=False))
+        frequent = marked(rng.choice(a, len(a) // 4, replace=False))
         for other in (b, c):
             assert np.intersect1d(signatures(a, frequent), signatures(other, frequent)).size
             assert may_be_similar(sketch(a), sketch(other), len(a) + len(other))
@@ -94,3 +95,12 @@ def test_components(spark):
 def test_words():
     assert len(shingles("A b c d e")) == 1 == len(np.union1d(shingles("a\tb c  d E"), shingles("A b c d e")))
     assert len(shingles("É b")) == 1 and shingles("É b") != shingles("é b")
+
+
+def test_words_of_any_length_and_place():
+    # Rows that only this test uses: words around the lengths at which hashing changes.
+    texts = [None, "", " \t", *("x" * n + "y" for n in range(70)), "a b c d e f " * 3, "  lead trail\n", "é" * 40, "end"]
+    together = shingle_sets(pa.array(texts))
+    assert [s.tolist() for s in together] == [shingles(t).tolist() for t in texts]
+    assert [s.tolist() for s in shingle_sets(pa.array(texts).slice(5, 60))] == [s.tolist() for s in together[5:65]]
+    assert len({s[0] for s in together if len(s) == 1}) == 73 and len(together[73]) == 6
