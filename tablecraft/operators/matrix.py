@@ -12,10 +12,9 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.ordering import with_positions
 from tablecraft.session import ship_to_executors
 
 
@@ -71,6 +70,11 @@ def shape(m: DataFrame) -> tuple[int, int, int]:
     return r.n, (r.lo or 0), (r.hi or 0)
 
 
+def _div(number: Column, by: int) -> Column:
+    """Whole-number division without a detour through doubles."""
+    return F.call_function("div", number, F.lit(by))
+
+
 def reshape(m: DataFrame, new_width: int) -> DataFrame:
     """Row-major reshape to rows of ``new_width``; fails when the sizes do not match."""
     n, lo, hi = shape(m)
@@ -79,21 +83,20 @@ def reshape(m: DataFrame, new_width: int) -> DataFrame:
     if (n * hi) % new_width:
         raise ShapeError(f"{n} x {hi} elements do not fill rows of {new_width}")
     k = F.col("i") * F.lit(hi) + F.col("j")
-    moved = cells(m).select((k / new_width).cast("bigint").alias("i"),
+    moved = cells(m).select(_div(k, new_width).alias("i"),
                             (k % new_width).cast("bigint").alias("j"), "v")
     return from_cells(moved)
 
 
 def split_parts(m: DataFrame, parts: int) -> DataFrame:
-    """Assign each row (by position in row order) to one of ``parts`` consecutive parts;
-    the first ``n mod parts`` parts take one extra row."""
-    positioned = with_positions(m.select("row_id"), [F.col("row_id").asc()], name="__pos", start=0)
-    n = m.agg(F.count(F.lit(1))).scalar()
-    base, rem = F.floor(n / parts), n % parts
-    big = rem * (base + 1)
-    p = F.col("__pos")
-    part = F.when(p < big, F.floor(p / (base + 1))).otherwise(rem + F.floor((p - big) / base))
-    return positioned.select("row_id", part.cast("int").alias("part"))
+    """Assign each row to one of ``parts`` consecutive parts; the first ``n mod parts`` parts
+    take one extra row. Rows are numbered densely from 0, so a row's id gives its part."""
+    n = m.count()
+    base, extra = divmod(n, parts)
+    longer = extra * (base + 1)  # rows in the parts that take an extra one
+    row = F.col("row_id")
+    part = F.when(row < longer, _div(row, base + 1)).otherwise(extra + _div(row - longer, max(1, base)))
+    return m.select("row_id", part.cast("int").alias("part"))
 
 
 def cell_stats(matrices: DataFrame) -> DataFrame:
