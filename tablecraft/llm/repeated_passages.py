@@ -1,21 +1,27 @@
 """Remove passages that occurred earlier in the corpus, byte by byte.
 
-A byte goes when a string of 100 bytes that covers it also starts earlier. Suffixes are put
-into buckets by a short q-gram and the buckets refined by what follows and precedes it, as in
-bucket-pointer refinement; but only as deep as 100 bytes, and not for every suffix. Every
-string of 100 bytes has one anchor, its q-gram with the smallest hash, so strings that share
-an anchor lie side by side and are handled as one stretch:
-
-1. stretches are bucketed by their anchor;
-2. a bucket is refined by the whole stretch: all but the first of equal stretches go;
-3. where a bucket still holds different stretches, these are refined string by string.
-
-Buckets with a single stretch, most of any corpus, end after the first step.
+A byte goes when a string of 100 bytes that covers it also starts earlier. The strings are
+found by bucket-pointer refinement: they are put into buckets by a short q-gram, and a bucket
+that holds different strings is dealt again by the pair of its members' bucket identifiers at
+this and a later offset, until the strings of a bucket agree in all 100 bytes.
+
+Not every string is a row. Each has one anchor, its shortest q-gram with the smallest hash, so
+strings that share an anchor lie side by side and are handled as one stretch, which is cut
+into shorter ones as its buckets are refined. At every depth
+
+1. each task keeps the first of equal stretches and marks the others as covered;
+2. of each bucket it sends one stretch to the bucket's task. Where it has seen different ones,
+   the bucket needs refining whatever other tasks hold, and the rest can go anywhere;
+3. the bucket's task compares what it got and refines buckets with different stretches.
+
+So a bucket's task gets a few rows from each other task, however common a passage is. Buckets
+with a single stretch, most of any corpus, end at the first depth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +33,10 @@ from pyspark.sql import functions as F
 from tablecraft.llm.common import map_batches, slices, stored
 from tablecraft.llm.near_dedup import mix
 
-LENGTH, GRAM = 100, 32
+LENGTH = 100
+# Bytes in which the strings of a bucket agree at each depth; each at most twice the one before.
+DEPTHS = (32, 64, 92, LENGTH)
+GRAM = DEPTHS[0]
 # Bytes of text handled at once in a task; a longer document is handled alone.
 BYTES_AT_ONCE = 4_000_000
 NO_ID = np.iinfo(np.int64).max
@@ -87,15 +96,24 @@ def stretches(data: np.ndarray, doc: np.ndarray) -> dict[str, np.ndarray]:
             "content": hashes.of(start, count + LENGTH - 1)}
 
 
-def later_ones(*keys: np.ndarray) -> np.ndarray:
-    """True for rows whose keys (all but the last two, which give the order) occur earlier."""
-    order = np.lexsort(keys[::-1])
-    same = np.zeros(len(order), bool)
-    if len(order):
-        same[1:] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys[:-2]])
-    out = np.zeros(len(order), bool)
-    out[order] = same
-    return out
+def settle(bucket: np.ndarray, content: np.ndarray, ids: np.ndarray, place: np.ndarray,
+           state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The new state of each stretch, and whether it is the one that stands for its bucket.
+
+    Of equal stretches all but the first are covered. What is left is open if its bucket holds
+    different stretches or one that was open before.
+    """
+    order = np.lexsort((place, ids, content, bucket))
+    bucket, content, before = bucket[order], content[order], state[order]
+    in_bucket, equal = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    in_bucket[1:] = bucket[1:] == bucket[:-1]
+    equal[1:] = in_bucket[1:] & (content[1:] == content[:-1])
+    number = np.cumsum(~in_bucket) - 1
+    mixed = np.bincount(number, ~equal + 1.0 * (before == OPEN)) > 1
+    after, stands = np.empty(len(order), np.int32), np.empty(len(order), bool)
+    after[order] = np.select([equal, mixed[number]], [COVERED, OPEN], NEW)
+    stands[order] = ~in_bucket
+    return after, stands
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,18 +132,29 @@ def _parts(ids: list[int], texts: list[bytes]) -> Iterator[tuple[list[int], list
     yield ids[at:], texts[at:]
 
 
-ROW = "anchor long, content long, id long, place long, count int, lead int, state int"
+ROW = "bucket long, content long, id long, place long, count int, lead int, state int, bytes binary"
 NEW, COVERED, OPEN = 0, 1, 2
 
 
-def _rows(anchor, content, ids, place, count, lead, state) -> pa.RecordBatch:
-    longs = [pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (anchor, content, ids, place)]
-    return pa.RecordBatch.from_arrays([*longs, *(pa.array(x.astype(np.int32)) for x in (count, lead, state))],
-                                      names=[f.split()[0] for f in ROW.split(", ")])
+def _rows(bucket, content, ids, place, count, lead, state, parts=None) -> pa.RecordBatch:
+    longs = [pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (bucket, content, ids, place)]
+    return pa.RecordBatch.from_arrays(
+        [*longs, *(pa.array(x.astype(np.int32)) for x in (count, lead, state)),
+         pa.nulls(len(ids), pa.binary()) if parts is None else pa.array(parts, pa.binary())],
+        names=[f.split()[0] for f in ROW.split(", ")])
+
+
+def _dealt(bucket, content, ids, place, count, lead, parts=None) -> pa.RecordBatch:
+    """New stretches, settled among themselves; only one of each bucket goes to its task."""
+    state, stands = settle(bucket, content, ids, place, np.zeros(len(ids), np.int32))
+    anywhere = mix(place.view(np.uint64) ^ mix(ids.view(np.uint64)))
+    if parts is not None:
+        parts = [parts[i] if state[i] != COVERED else None for i in range(len(parts))]
+    return _rows(np.where(stands, bucket, anywhere), content, ids, place, count, lead, state, parts)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All stretches; of those equal within a part of the task only the first stays new."""
+    """All stretches, in buckets by their anchor."""
     for batch in slices(batches):
         texts = [t.encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()]
         for ids, some in _parts(batch.column("id").to_pylist(), texts):
@@ -135,10 +164,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             versions = np.array([text_version(t) for t in some], np.int64)
             place = (versions[owner] << 32) + found["start"] - begins[owner]
             id_ = np.array(ids, np.int64)[owner]
-            later = later_ones(found["anchor"], found["content"], id_, place)
-            # Rows that are done go to any task, so a passage with many copies burdens none.
-            anchor = np.where(later, mix(place.view(np.uint64) ^ mix(id_.view(np.uint64))), found["anchor"])
-            yield _rows(anchor, found["content"], id_, place, found["count"], found["lead"], later)
+            yield _dealt(found["anchor"], found["content"], id_, place, found["count"], found["lead"])
 
 
 def text_version(text: bytes) -> int:
@@ -146,7 +172,7 @@ def text_version(text: bytes) -> int:
     return xxhash.xxh3_64_intdigest(text) >> 33
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str = "anchor") -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str = "bucket") -> Iterator[pa.Table]:
     """Sorted batches cut so that equal values of ``column`` stay together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -163,52 +189,55 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str = "anchor") -> I
         yield pa.Table.from_batches(held)
 
 
-def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark later copies of a stretch as covered and what shares an anchor as open."""
+def _compare(batches: Iterator[pa.RecordBatch], depth: int = 0) -> Iterator[pa.RecordBatch]:
+    """Covered stretches, and those of buckets that need refining, cut for the next depth."""
     for table in whole_groups(batches):
-        row = {c: table[c].to_numpy() for c in table.column_names}
-        new = row["state"] == NEW
-        covered = ~new
-        covered[new] = later_ones(*(row[c][new] for c in ("anchor", "content", "id", "place")))
-        left = np.flatnonzero(~covered)
-        anchor = row["anchor"][left]
-        edge = np.r_[True, anchor[1:] != anchor[:-1], True] if len(left) else np.ones(1, bool)
-        open_ = left[~(edge[:-1] & edge[1:])] if len(left) else left
-        state = np.where(covered, COVERED, NEW)
-        state[open_] = OPEN
-        keep = state != NEW
-        yield _rows(*(row[c][keep] for c in ("anchor", "content", "id", "place", "count", "lead")), state[keep])
+        row = {c: table[c].to_numpy() for c in table.column_names if c != "bytes"}
+        left = np.flatnonzero(row["state"] != COVERED)
+        row["state"] = row["state"].copy()
+        row["state"][left] = settle(*(row[c][left] for c in ("bucket", "content", "id", "place", "state")))[0]
+        open_ = np.flatnonzero(row["state"] == OPEN)
+        done = np.flatnonzero(row["state"] == COVERED)
+        if not depth:
+            done = np.union1d(done, open_)
+        elif len(open_):
+            yield _cut(*(row[c][open_] for c in ("id", "place", "count", "lead")),
+                       table["bytes"].take(open_).to_pylist(), depth + 1)
+        yield _rows(*(x[done] for x in row.values()))
+
+
+def _cut(ids, place, count, lead, parts: list[bytes], depth: int) -> pa.RecordBatch:
+    """Cut stretches so that the strings of each piece agree in ``DEPTHS[depth]`` bytes.
+
+    A string's distance to its anchor tells which piece it belongs to, so equal strings of
+    different stretches always come to the same bucket.
+    """
+    size, before = DEPTHS[depth], DEPTHS[depth - 1]
+    width = LENGTH - size + 1
+    last = (lead - count + 1) // width
+    pieces = lead // width - last + 1
+    of = np.repeat(np.arange(len(ids)), pieces)
+    piece = last[of] + np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.maximum(0, lead[of] - piece * width - width + 1).astype(np.int64)
+    number = np.minimum(count[of] - 1, lead[of] - piece * width) - start + 1
+    data, _, begins = _joined(parts)
+    hashes, at = Hashes(data), begins[of] + lead[of] - piece * width
+    bucket = mix(hashes.of(at, before) ^ mix(hashes.of(at + size - before, before)))
+    content = hashes.of(begins[of] + start, number + LENGTH - 1)
+    cut = None if size == LENGTH else [parts[i][a:a + n + LENGTH - 1] for i, a, n in zip(of.tolist(), start.tolist(), number.tolist())]
+    return _dealt(bucket, content, ids[of], place[of] + start, number, lead[of] - start, cut)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every open stretch."""
+    """Take every open stretch out of its text and cut it for the second depth."""
     for batch in slices(batches, 200):
-        out: list[tuple] = []
+        rows, parts = [], []
         for id_, version, packed, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "version", "packed", "spans"))):
             text = zstandard.decompress(packed)
-            out += [(s["anchor"], id_, (version << 32) + s["at"], s["count"], s["lead"],
-                     text[s["at"]:s["at"] + s["count"] + LENGTH - 1]) for s in spans]
-        columns = list(zip(*out)) or [()] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, CUT.types)], schema=CUT)
-
-
-CUT = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("place", pa.int64()), ("count", pa.int32()),
-                 ("lead", pa.int32()), ("bytes", pa.binary())])
-
-
-def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within a bucket, mark each string of 100 bytes that an earlier stretch has as well."""
-    for table in whole_groups(batches):
-        anchor, ids, place, count, lead = (table[c].to_numpy() for c in ("anchor", "id", "place", "count", "lead"))
-        data, _, begins = _joined(table["bytes"].to_pylist())
-        owner = np.repeat(np.arange(len(count)), count)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        string = Hashes(data).of(begins[owner] + step, LENGTH)
-        later = np.flatnonzero(later_ones(anchor[owner], string, ids[owner], place[owner] + step))
-        first = np.flatnonzero(np.r_[True, (np.diff(later) != 1) | (np.diff(owner[later]) != 0)]) if len(later) else later
-        size, at = np.diff(np.r_[first, len(later)]), later[first]
-        zero = np.zeros(len(at), np.int64)
-        yield _rows(zero, zero, ids[owner[at]], place[owner[at]] + step[at], size, zero, zero + COVERED)
+            rows += [(id_, (version << 32) + s["at"], s["count"], s["lead"]) for s in spans]
+            parts += [text[s["at"]:s["at"] + s["count"] + LENGTH - 1] for s in spans]
+        if rows:
+            yield _cut(*np.ascontiguousarray(np.array(rows, np.int64).T), parts, 1)
 
 
 def without_spans(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
@@ -254,8 +283,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = map_batches(rows, _stretches, ROW).repartition("anchor").sortWithinPartitions("anchor")
-    found = stored(map_batches(found, _refine, ROW), "repeated_passages")
+
+    def compared(dealt: DataFrame, depth: int) -> DataFrame:
+        return map_batches(dealt.repartition("bucket").sortWithinPartitions("bucket"), partial(_compare, depth=depth), ROW)
+
+    found = stored(compared(map_batches(rows, _stretches, ROW), 0).drop("bytes"), "repeated_passages")
     packed = map_batches(rows, _compress, "id long, version long, packed binary")
 
     def by_document(spans: DataFrame, *more: str) -> DataFrame:
@@ -263,9 +295,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return (spans.groupBy("id", F.shiftright("place", 32).alias("version"))
                 .agg(F.collect_list(F.struct(at, "count", *more)).alias("spans")))
 
-    open_ = packed.join(by_document(found.where(F.col("state") == OPEN), "lead", "anchor"), ["id", "version"])
-    cut = map_batches(open_, _cut_out, "anchor long, id long, place long, count int, lead int, bytes binary")
-    strings = map_batches(cut.repartition("anchor").sortWithinPartitions("anchor"), _compare_strings, ROW)
+    open_ = packed.join(by_document(found.where(F.col("state") == OPEN), "lead"), ["id", "version"])
+    strings = map_batches(open_, _cut_out, ROW)
+    for depth in range(1, len(DEPTHS)):
+        strings = compared(strings, depth)
     covered = found.where(F.col("state") == COVERED).select("id", "place", "count").union(
         strings.select("id", "place", "count"))
     left = packed.join(by_document(covered), ["id", "version"], "left").select("id", "packed", "spans")

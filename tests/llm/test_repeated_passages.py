@@ -2,7 +2,9 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from tablecraft.llm import repeated_passages as passages
 from tablecraft.llm.queries import repeated_passages
 from tablecraft.llm.repeated_passages import remove_repeats
 
@@ -50,3 +52,17 @@ def test_periodic_and_shifted_passages(spark):
     texts += ["ab" * 200, "ab" * 60, "x" * 99, "x" * 100, "x" * 101, passage * 3, "y" * 100]
     docs = [(int(i), t) for i, t in zip(rng.permutation(len(texts)), texts)]
     assert found(remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(6))) == expected(docs)
+
+
+def test_common_line_does_not_fill_one_bucket(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    line = letters(95)
+    docs = [(i, letters(120) + line + letters(120)) for i in range(2000)]
+    docs += [(2000 + i, docs[i][1][60:300]) for i in range(50)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    assert found(remove_repeats(table)) == expected(docs)
+
+    batch = pa.RecordBatch.from_pydict({"id": [d[0] for d in docs], "text": [d[1] for d in docs]})
+    dealt = pa.Table.from_batches(passages._stretches([batch]))
+    assert np.unique(dealt["bucket"].to_numpy(), return_counts=True)[1].max() <= 3  # one row for each slice of the batch
