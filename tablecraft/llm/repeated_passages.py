@@ -100,18 +100,21 @@ def settle(bucket: np.ndarray, content: np.ndarray, ids: np.ndarray, place: np.n
            state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The new state of each stretch, and whether it is the one that stands for its bucket.
 
-    Of equal stretches all but the first are covered. What is left is open if its bucket holds
-    different stretches or one that was open before.
+    Of equal stretches all but the first are covered. The same place met again, from a
+    repeated row, is a ``REPEAT``. What is left is open if its bucket holds different stretches
+    or one that was open before.
     """
     order = np.lexsort((place, ids, content, bucket))
-    bucket, content, before = bucket[order], content[order], state[order]
+    bucket, content, ids, place, before = (x[order] for x in (bucket, content, ids, place, state))
     in_bucket, equal = np.zeros(len(order), bool), np.zeros(len(order), bool)
     in_bucket[1:] = bucket[1:] == bucket[:-1]
     equal[1:] = in_bucket[1:] & (content[1:] == content[:-1])
+    first = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
+    repeat = equal & (ids == ids[first]) & (place == place[first])
     number = np.cumsum(~in_bucket) - 1
     mixed = np.bincount(number, ~equal + 1.0 * (before == OPEN)) > 1
     after, stands = np.empty(len(order), np.int32), np.empty(len(order), bool)
-    after[order] = np.select([equal, mixed[number]], [COVERED, OPEN], NEW)
+    after[order] = np.select([repeat, equal, mixed[number]], [REPEAT, COVERED, OPEN], NEW)
     stands[order] = ~in_bucket
     return after, stands
 
@@ -133,7 +136,7 @@ def _parts(ids: list[int], texts: list[bytes]) -> Iterator[tuple[list[int], list
 
 
 ROW = "bucket long, content long, id long, place long, count int, lead int, state int, bytes binary"
-NEW, COVERED, OPEN = 0, 1, 2
+NEW, COVERED, OPEN, REPEAT = 0, 1, 2, 3
 
 
 def _rows(bucket, content, ids, place, count, lead, state, parts=None) -> pa.RecordBatch:
@@ -148,9 +151,10 @@ def _dealt(bucket, content, ids, place, count, lead, parts=None) -> pa.RecordBat
     """New stretches, settled among themselves; only one of each bucket goes to its task."""
     state, stands = settle(bucket, content, ids, place, np.zeros(len(ids), np.int32))
     anywhere = mix(place.view(np.uint64) ^ mix(ids.view(np.uint64)))
+    keep = np.flatnonzero(state != REPEAT)
     if parts is not None:
-        parts = [parts[i] if state[i] != COVERED else None for i in range(len(parts))]
-    return _rows(np.where(stands, bucket, anywhere), content, ids, place, count, lead, state, parts)
+        parts = [parts[i] if state[i] != COVERED else None for i in keep]
+    return _rows(*(x[keep] for x in (np.where(stands, bucket, anywhere), content, ids, place, count, lead, state)), parts)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,13 @@ def test_periodic_and_shifted_passages(spark):
     assert found(remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(6))) == expected(docs)
 
 
+def test_repeated_long_rows_count_once(spark):
+    text = "".join(np.random.default_rng(5).choice(list("abcdefgh "), 400))
+    docs = [(1, text), (1, text), (2, text[100:300]), (2, text[100:300]), (3, text[:250] + "z" * 150), (3, text[:250] + "z" * 150)]
+    for parts in (1, 6):
+        assert found(remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(parts))) == expected(docs)
+
+
 def test_common_line_does_not_fill_one_bucket(spark, monkeypatch):
     rng = np.random.default_rng(6)
     letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
