@@ -2,7 +2,9 @@
 
 A text is compressed once per language, each time with a zstandard dictionary of raw text
 in that language. The language whose dictionary gives the smallest result is the answer,
-and how much smaller it is than the next one says how sure the answer is.
+and how much smaller it is than the next one says how sure the answer is. A dictionary helps
+only near the start of what is compressed, so long texts are compressed in pieces that each
+start afresh; otherwise the difference would vanish with length.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ SAMPLE_ROWS = 300
 SAMPLE_CHARS = 2000
 DICTIONARY_BYTES = 112_000
 LEVEL = 5
+PIECE_BYTES = 16_384
 # Texts whose best and second language differ by less than this share are rejected.
 MIN_MARGIN = 0.005
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -75,7 +78,8 @@ def classify(text: str | None, compressors: list) -> tuple[str, float]:
     letters = letters_only(text or "").encode()
     if not letters or not compressors:
         return UNKNOWN, 0.0
-    sizes = sorted((len(c.compress(letters)), lang) for lang, c in compressors)
+    pieces = [letters[i:i + PIECE_BYTES] for i in range(0, len(letters), PIECE_BYTES)]
+    sizes = sorted((sum(len(c.compress(p)) for p in pieces), lang) for lang, c in compressors)
     if len(sizes) == 1:
         return sizes[0][1], 1.0
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]

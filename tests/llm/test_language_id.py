@@ -1,3 +1,4 @@
+import random
 import zlib
 
 from tablecraft.llm.language_id import identify_languages, learn_dictionaries
@@ -15,6 +16,17 @@ def test_held_out_accuracy(spark, sf01):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_long_texts_stay_clear(spark):
+    # Two languages made up for this test, with words of different letters.
+    rng = random.Random(1)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(400)]
+             for lang, letters in (("aa", "aeioubcdfg"), ("bb", "aeiouklmnp"))}
+    dictionaries = {lang: " ".join(some).encode() for lang, some in words.items()}
+    docs = [(n, " ".join(rng.choices(words["aa"], k=n))) for n in (100, 10_000, 500_000)]
+    found = identify_languages(spark.createDataFrame(docs, "doc_id long, text string"), dictionaries).collect()
+    assert all(r.lang_pred == "aa" and r.accepted and r.score > 0.05 for r in found)
+
+
 def test_odd_rows(odd_docs, no_docs):
     learned = learn_dictionaries(odd_docs)
     assert set(learned) == {"en", "de"}
