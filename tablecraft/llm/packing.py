@@ -51,7 +51,8 @@ class WordEncoder:
     A single space between two visible characters always starts a new pre-token, so the
     text can be cut there and the parts encoded alone. When token ids follow the merge
     order, as they do in vocabularies trained that way, tiktoken encodes with the same
-    vocabulary and gives the same ids faster.
+    vocabulary and gives the same ids faster. Added tokens, such as an end marker written in
+    the text, are taken out first and become their own ids, as the tokenizers library does.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,15 +61,22 @@ class WordEncoder:
 
         model = json.loads(tokenizer_json)
         vocabulary, merges = model["model"]["vocab"], model["model"]["merges"]
+        added = model["added_tokens"]
+        # Added tokens that take in spaces or need word boundaries are left to the library.
+        self.whole = any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added) or (
+            bool(model["normalizer"]) and any(t["normalized"] for t in added))
+        self.added = {t["content"]: struct.pack("<I", t["id"]) for t in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.split_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
         order = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
-        if model["pre_tokenizer"]["type"] == "ByteLevel" and not model["normalizer"] and order == sorted(order):
-            symbols, special = byte_symbols(), {t["content"] for t in model["added_tokens"]}
-            ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        if (model["pre_tokenizer"]["type"] == "ByteLevel" and not model["normalizer"] and not self.whole
+                and order == sorted(order)):
+            symbols = byte_symbols()
+            ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if token not in self.added}
             self.ids = tiktoken.Encoding("words", pat_str=PRE_TOKEN, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
         else:
             tokenizer = Tokenizer.from_str(tokenizer_json)
-            tokenizer.encode_special_tokens = True
             self.ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
 
@@ -78,6 +86,14 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
+        if not any(token in text for token in self.added):
+            return self._encode_plain(text)
+        if self.whole:
+            return self._packed(text)
+        parts = self.split_added(text)
+        return b"".join(self.added[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts) if part)
+
+    def _encode_plain(self, text: str) -> bytes:
         first, *rest = WORD_START.split(text) if SPACES.search(text) else text.split(" ")
         known = self.words
         parts = list(map(known.get, rest))

@@ -7,15 +7,13 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from tablecraft.llm.packing import pack_pieces, place, token_pieces
+from tablecraft.llm.packing import pack_pieces, place, token_pieces, word_encoder
 from tablecraft.llm.queries import packed_sequences, tokenizer_path
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
 
 
 def check(docs, found, tokenizer):
@@ -55,6 +53,14 @@ def test_odd_rows(odd_docs, no_docs, tokenizer):
         check(docs.select("doc_id", "text").collect(), pack_pieces(pieces).collect(), tokenizer)
 
 
+def test_added_tokens_in_texts(tokenizer):
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as source:
+        encoder = word_encoder(source.read())
+    mark = "<|endoftext|>"
+    for text in (mark, f"one {mark} two", f"one{mark}{mark}two  {mark}\n", f" {mark} ", f"<|{mark}|> <|endoftext"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_many_packers_and_repeated_sizes(spark):
     sizes = spark.range(4000).selectExpr("id", "1 + id * id % 100 length")
     found = pack_pieces(sizes, 100, pieces_per_packer=1000).collect()
