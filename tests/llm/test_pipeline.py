@@ -1,4 +1,10 @@
+from collections import Counter, defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from tablecraft.llm.queries import tokenizer_path
 
 
 def test_stages_keep_columns_and_clean_documents(spark, sf01):
@@ -17,3 +23,16 @@ def test_run(spark, sf01, odd):
         found = corpus_pipeline.run(spark, folder)
         assert found.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").isEmpty()
         assert found.select("doc_id").distinct().count() > 700
+        assert found.where("ids is null or length(ids) != 4 * length").isEmpty()
+
+
+def test_sequences_hold_the_texts(spark, odd_docs):
+    docs = odd_docs.select("doc_id", "text")
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    sequences = defaultdict(bytes)
+    for row in sorted(corpus_pipeline.packed(spark, docs, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[row.sequence_id]) == 4 * row.offset
+        sequences[row.sequence_id] += row.ids
+    found = Counter(i for s in sequences.values() for i in np.frombuffer(s, "<u4").tolist())
+    wanted = Counter(i for r in docs.collect() for i in [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2])
+    assert found == wanted
