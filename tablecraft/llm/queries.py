@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm.exact_dedup import mark_copies
 from tablecraft.llm.language_id import identify_languages, learn_dictionaries
+from tablecraft.llm.manifest import fold, leaf_digest, lower_ascii, proof_digest, prove
 from tablecraft.llm.near_dedup import link_similar
 from tablecraft.llm.packing import pack_pieces, token_pieces
 from tablecraft.llm.piece_spans import encode_pieces
@@ -102,3 +103,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occurred before."""
     found = remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents by language, tried on rows of which a third were changed.
+
+    The change lower-cases A-Z in the text; a row that it really alters must not verify.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    row = lambda text: leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = lower_ascii(F.col("text"))
+    differs = F.coalesce(changed & (lowered != F.col("text")), F.lit(False))
+    leaves = docs.select("doc_id", "lang", row(F.col("text")).alias("leaf"), F.when(differs, row(lowered)).alias("given"))
+    proofs = prove(leaves)
+    folded = proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("steps")).alias("proof_sha256"),
+                           fold(F.coalesce("given", "leaf"), F.col("steps")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
