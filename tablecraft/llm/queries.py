@@ -15,6 +15,7 @@ from tablecraft.llm.exact_dedup import mark_copies
 from tablecraft.llm.language_id import identify_languages, learn_dictionaries
 from tablecraft.llm.manifest import fold, leaf_digest, lower_ascii, proof_digest, prove
 from tablecraft.llm.near_dedup import link_similar
+from tablecraft.llm.neighbours import nearest_neighbours
 from tablecraft.llm.packing import pack_pieces, token_pieces
 from tablecraft.llm.piece_spans import encode_pieces
 from tablecraft.llm.quality_sampling import resample
@@ -120,3 +121,9 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("steps")).alias("proof_sha256"),
                            fold(F.coalesce("given", "leaf"), F.col("steps")).alias("folded_root"))
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors found nearest to every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10)
