@@ -87,13 +87,14 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
         if not any(token in text for token in self.added):
-            return self._encode_plain(text)
+            return self.encode_plain(text)
         if self.whole:
             return self._packed(text)
         parts = self.split_added(text)
-        return b"".join(self.added[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts) if part)
+        return b"".join(self.added[part] if i % 2 else self.encode_plain(part) for i, part in enumerate(parts) if part)
 
-    def _encode_plain(self, text: str) -> bytes:
+    def encode_plain(self, text: str) -> bytes:
+        """The ids of ``text`` with added tokens in it taken as ordinary text."""
         first, *rest = WORD_START.split(text) if SPACES.search(text) else text.split(" ")
         known = self.words
         parts = list(map(known.get, rest))

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm.alignment import align_tokens
 from tablecraft.llm.exact_dedup import mark_copies
 from tablecraft.llm.language_id import identify_languages, learn_dictionaries
 from tablecraft.llm.manifest import fold, leaf_digest, lower_ascii, proof_digest, prove
@@ -127,3 +128,9 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors found nearest to every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual their pairs are."""
+    return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizer_dir),
+                        tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
