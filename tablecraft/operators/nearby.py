@@ -34,10 +34,15 @@ def in_space(latitude: Column, longitude: Column) -> list[Column]:
     return [(v * EARTH_METRES).alias(axis) for axis, v in zip(AXES, values)]
 
 
-def surface_metres(a: str, b: str) -> Column:
-    """Great-circle distance between two points in space, given as column prefixes."""
-    chord = F.sqrt(sum((F.col(f"{a}{c}") - F.col(f"{b}{c}")) ** 2 for c in AXES))
-    return 2 * EARTH_METRES * F.asin(F.least(F.lit(1.0), chord / (2 * EARTH_METRES)))
+def squared_chord(a: str, b: str) -> Column:
+    """Square of the straight distance between two points in space, given as column prefixes."""
+    apart = [F.col(f"{a}{c}") - F.col(f"{b}{c}") for c in AXES]
+    return apart[0] * apart[0] + apart[1] * apart[1] + apart[2] * apart[2]
+
+
+def surface_metres(squared: Column) -> Column:
+    """Great-circle distance for a squared straight distance."""
+    return 2 * EARTH_METRES * F.asin(F.least(F.lit(1.0), F.sqrt(squared) / (2 * EARTH_METRES)))
 
 
 def _cube(side: float, shift: Column | float = 0) -> list[Column]:
@@ -81,12 +86,12 @@ def nearest_rows(points: DataFrame, k: int, id_col: str, group: str, value: str)
         asking = left.select("place", "_group", *AXES, F.inline(cubes))
         there = others.select("*", *(F.floor(F.col(f"o{c}") / side).alias(f"c{c}") for c in AXES))
         pairs = (asking.join(there, ["_group", *(f"c{c}" for c in AXES)])
-                 .select("place", surface_metres("", "o").alias("exact"), "id", "value").where(F.col("exact") <= reach)
-                 .select("place", F.round("exact").cast("long").alias("metres"), "id", "value"))
+                 .where(squared_chord("", "o") <= reach * reach)
+                 .select("place", F.round(surface_metres(squared_chord("", "o"))).cast("long").alias("metres"), "id", "value"))
         found = (pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1)
                  .groupBy("place").agg(F.array_sort(F.collect_list(F.struct("metres", "id", "value"))).alias("near")))
         found = stored(found, "nearby")
-        if reach > math.pi * EARTH_METRES:
+        if reach > 2 * EARTH_METRES:
             finished.append(found)
             break
         complete = found.where((F.size("near") == k + 1) & (F.element_at("near", -1)["metres"] < reach))
@@ -126,7 +131,7 @@ def neighbour_groups(points: DataFrame, metres: float, owner: str, id_col: str)
     here = here.select("cube_a", *AXES, F.concat_ws(" ", F.coalesce(F.col("_owner").cast("string"), F.lit("-")),
                                                     *(F.col(f"c{c}") + F.col(f"s{c}") for c in AXES)).alias("cube_b"))
     there = places.select(F.col("cube").alias("cube_b"), *(F.col(c).alias(f"o{c}") for c in AXES))
-    close = here.join(there, "cube_b").where(surface_metres("", "o") <= metres).select("cube_a", "cube_b").distinct()
+    close = here.join(there, "cube_b").where(surface_metres(squared_chord("", "o")) <= metres).select("cube_a", "cube_b").distinct()
     # An item with several positions ties their cubes together.
     items = spots.select(owner, id_col, "cube").distinct()
     first = items.groupBy(owner, id_col).agg(F.min("cube").alias("cube_a"))
