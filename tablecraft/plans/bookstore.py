@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -244,3 +244,33 @@ UNION ALL
 SELECT sale_id, 'customer', book_id, customer_id FROM book_purchases
 WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM book_customers)
 """
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers come back in each month after their first purchase.
+
+    Customers are grouped by the month of their first purchase. A customer's purchases are
+    reduced to the distinct months before they are counted, so busy customers weigh no more.
+    """
+    month = F.year("sale_date") * 12 + F.month("sale_date") - 1
+    bought = (read_table(spark, data_dir, "book_purchases").where("customer_id is not null and sale_date is not null")
+              .groupBy("customer_id").agg(F.min(month).alias("cohort"), F.collect_set(month).alias("months")))
+    active = (bought.select("cohort", F.explode("months").alias("month"))
+              .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_later")).agg(F.count("*").alias("active_customers")))
+    # Everyone is active in the month of their first purchase.
+    sized = active.withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort").orderBy("months_later")))
+    return sized.select(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+                        "months_later", "cohort_size", "active_customers",
+                        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH bought AS (
+  SELECT customer_id, date_trunc('month', sale_date) AS month,
+    min(date_trunc('month', sale_date)) OVER (PARTITION BY customer_id) AS cohort
+  FROM book_purchases WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS n FROM bought GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, date_diff('month', cohort, month) AS months_later, n AS cohort_size,
+  count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / n AS retention
+FROM bought JOIN sizes USING (cohort) GROUP BY cohort, month, n
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.bands import availability_status, price_band
 from tablecraft.functions.dates import valid_date
 from tablecraft.operators.aggregates import (
-    average_rank, box_stats, describe, grouped_means, pivot_grid, value_counts,
+    average_rank, box_stats, describe, grouped_means, pair_correlations, pivot_grid, value_counts,
 )
 from tablecraft.operators.ordering import previous_values, top_k, with_positions
 from tablecraft.operators.timeseries import (
@@ -603,3 +603,21 @@ WITH o AS (SELECT *, row_number() OVER w AS rn,
 SELECT id, source_file, arrived_at, {', '.join(HISTORY_VALUE_COLUMNS)} FROM o
 WHERE rn = 1 OR {' OR '.join(f'p_{c} IS DISTINCT FROM {c}' for c in HISTORY_VALUE_COLUMNS)}
 """
+
+
+COMPARED_FIGURES = ("price", "minimum_nights", "number_of_reviews", "reviews_per_month",
+                    "calculated_host_listings_count", "availability_365")
+
+
+def listings_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the listing figures move together, per room type."""
+    return pair_correlations(listings_raw(spark, data_dir), "room_type", COMPARED_FIGURES)
+
+
+LISTINGS_CORRELATIONS_SQL = "\nUNION ALL\n".join(f"""
+SELECT room_type, '{a}' AS column_a, '{b}' AS column_b, count(x) AS rows_used,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM (SELECT room_type, CASE WHEN ok THEN x END AS x, CASE WHEN ok THEN y END AS y FROM (
+  SELECT *, coalesce(isfinite(x) AND isfinite(y), false) AS ok FROM (
+    SELECT room_type, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM listings_raw)))
+GROUP BY room_type""" for i, a in enumerate(COMPARED_FIGURES) for b in COMPARED_FIGURES[i + 1:])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.bands import age_band, class_label
 from tablecraft.functions.numeric import nan_to_null
 from tablecraft.functions.text import concat_label
+from tablecraft.operators.survival import survival_probabilities
 from tablecraft.sources.tables import read_table
 
 
@@ -84,3 +85,10 @@ def fare_survival_points(spark: SparkSession, data_dir: str) -> DataFrame:
 FARE_SURVIVAL_POINTS_SQL = """
 SELECT passenger_id, CAST(pclass AS VARCHAR) AS series, fare AS x, survived AS y FROM passengers WHERE fare IS NOT NULL
 """
+
+
+def survival_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A survival probability for every fifth passenger, learned from all others."""
+    held_out = F.col("passenger_id") % 5 == 0
+    known, asked = passengers(spark, data_dir).where(~held_out), passengers(spark, data_dir).where(held_out)
+    return survival_probabilities(known, asked).select("passenger_id", "survived", "probability")
