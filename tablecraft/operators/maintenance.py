@@ -132,39 +132,98 @@ def running_total(df: DataFrame, key: str, order: str, value: str, block_size: i
         .drop("__blk", "__off")
 
 
-def compound(price: Column, steps: Column, factor=Decimal("1.10")) -> Column:
-    """``price`` raised by ``factor`` ``steps`` times, rounding half up to cents each time.
+def _raised(price: Column, factor: Decimal) -> Column:
+    """``price`` after one rise, rounded half up to cents; NULL if DECIMAL(10,2) cannot hold it."""
+    after = F.round(price * F.lit(factor), 2).cast("decimal(20,2)")
+    return F.when(F.abs(after) <= F.lit(PRICE_LIMIT), after)
 
-    A step whose price no longer fits DECIMAL(10,2) fails the job, whatever the session's
-    ANSI setting: the fold runs in a wider decimal and checks the bound itself.
-    """
-    n = F.least(steps, F.lit(most_rises(Decimal(factor)))).cast("int")
-    start = price.cast("decimal(20,2)")
 
-    def step(acc, _):
-        nxt = F.round(acc * F.lit(factor), 2).cast("decimal(20,2)")
-        too_big = F.abs(nxt) > F.lit(PRICE_LIMIT)
-        return F.when(too_big, F.raise_error(F.lit("repriced book exceeds DECIMAL(10,2)")).cast("decimal(20,2)")) \
-            .otherwise(nxt)
+def compound(price: Column, steps: Column, factor=Decimal("1.10")) -> Column:
+    """A price and the number of rises after up to ``steps`` rises by ``factor``.
 
-    return F.aggregate(F.array_repeat(F.lit(0), n), start, step).cast("decimal(10,2)")
+    Every rise is rounded half up to cents, and one lost to rounding counts. The first rise
+    that DECIMAL(10,2) cannot hold, and all after it, are left out.
+    """
+    factor = Decimal(factor)
+    n = F.least(steps, F.lit(most_rises(factor))).cast("int")
+    state = lambda price, rises, full: F.struct(price.alias("price"), rises.alias("rises"), full.alias("full"))
+
+    def step(now, _):
+        after = _raised(now["price"], factor)
+        return F.when(now["full"] | after.isNull(), state(now["price"], now["rises"], F.lit(True))) \
+            .otherwise(state(after, now["rises"] + 1, F.lit(False)))
+
+    start = state(price.cast("decimal(20,2)"), F.lit(0), F.lit(False))
+    end = F.aggregate(F.array_repeat(F.lit(0), n), start, step)
+    # A price that stands still after most_rises steps goes on counting rises.
+    rises = F.when(end["full"], end["rises"].cast("bigint")).otherwise(steps.cast("bigint"))
+    return F.when(price.isNotNull(), F.struct(end["price"].cast("decimal(10,2)").alias("price"), rises.alias("rises"))) \
+        .otherwise(F.struct(F.lit(None).cast("decimal(10,2)").alias("price"), F.lit(0).cast("bigint").alias("rises")))
+
+
+def _sales_below(sales: DataFrame, threshold: int) -> DataFrame:
+    """For books whose price cannot rise: the sales that keep their total below ``threshold``.
+
+    Takes book_id, total (sold before), sale_id and quantity; returns book_id, accepted and
+    quantity_accepted. A sale is accepted if the total stays below. Whenever one is, all
+    earlier ones of its quantity were too, so at most ``(threshold - 1) / quantity`` first
+    sales of each quantity can be accepted, and a book is decided from a handful of rows.
+    """
+    first = Window.partitionBy("book_id", "quantity").orderBy("sale_id")
+    few = (sales.where(F.col("quantity").between(1, threshold - 1)).withColumn("_n", F.row_number().over(first))
+           .where(F.col("_n") < threshold).where(F.col("_n") * F.col("quantity") < threshold))
+    state = lambda total, accepted: F.struct(total.alias("total"), accepted.alias("accepted"))
+
+    def take(now, sale):
+        after = now["total"] + sale["quantity"]
+        return F.when(after < threshold, state(after, now["accepted"] + 1)).otherwise(now)
+
+    in_order = few.groupBy("book_id").agg(F.first("total").alias("_total"),
+                                          F.array_sort(F.collect_list(F.struct("sale_id", "quantity"))).alias("_sales"))
+    end = F.aggregate("_sales", state(F.col("_total"), F.lit(0).cast("bigint")), take)
+    return (in_order.withColumn("_end", end)
+            .select("book_id", F.col("_end.accepted").alias("accepted"), (F.col("_end.total") - F.col("_total")).alias("quantity_accepted")))
+
+
+def apply_sales(books: DataFrame, purchases: DataFrame, threshold: int = 10, factor=Decimal("1.10"),
+                block_size: int = 1 << 20) -> DataFrame:
+    """Reprice books by their sales, taken one at a time in sale_id order.
+
+    ``books`` has book_id, price and total, the quantity accepted before. A sale that brings
+    a book's total to ``threshold`` or finds it there raises the price by ``factor``. If the
+    new price does not fit DECIMAL(10,2), the sale is refused and its quantity does not count.
+    A NULL price stays NULL and refuses nothing; sales of unknown books are ignored, and
+    quantities must not be negative.
+
+    Returns, per book, book_id, price, total (no more than ``threshold``), rises, refused_sales
+    and sales. A book's sales are never gathered: counts and running totals by block decide
+    books whose price can rise, and a few first sales those whose price cannot.
+    """
+    factor = Decimal(factor)
+    sales = purchases.select("sale_id", "book_id", "quantity").join(books, "book_id")
+    totals = running_total(sales.select("sale_id", "book_id", "quantity", "total"), "book_id", "sale_id", "quantity", block_size, "_running")
+    counts = totals.groupBy("book_id").agg(
+        F.count("*").alias("sales"), F.sum("quantity").alias("quantity"), F.count_if(F.col("quantity") == 0).alias("empty"),
+        F.count_if(F.col("total") + F.col("_running") >= threshold).alias("due"))
+    stuck = F.col("price").isNotNull() & _raised(F.col("price"), factor).isNull()
+    below = _sales_below(sales.where(stuck & (F.col("total") < threshold)), threshold)
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    priced = (books.join(counts, "book_id", "left").join(below, "book_id", "left")
+              .withColumn("_end", compound(F.col("price"), zero("due"), factor)))
+    # A sale of nothing raises no price below the threshold.
+    kept = F.when(F.col("total") < threshold, zero("accepted") + zero("empty")).otherwise(0)
+    refused = F.when(F.col("price").isNull(), 0).when(stuck, zero("sales") - kept).otherwise(zero("due") - F.col("_end.rises"))
+    added = F.when(stuck, zero("quantity_accepted")).otherwise(zero("quantity"))
+    return priced.select("book_id", F.col("_end.price").alias("price"),
+                         F.least(F.lit(threshold), F.col("total") + added).cast("bigint").alias("total"),
+                         F.col("_end.rises").alias("rises"), refused.cast("bigint").alias("refused_sales"), zero("sales").alias("sales"))
 
 
 def reprice_on_volume(books: DataFrame, purchases: DataFrame, threshold: int = 10,
                       factor=Decimal("1.10"), block_size: int = 1 << 20) -> DataFrame:
-    """Final price and rise count per book when every sale at or past ``threshold`` total
-    quantity raises the price by ``factor`` (compounding, rounded to cents each time).
-
-    Sales of unknown books are dropped by the semi-join; each sale's running quantity per
-    book comes from ``running_total``, and rises per book is a partial-per-task count.
-    """
-    sales = purchases.select("sale_id", "book_id", "quantity") \
-        .join(books.select("book_id"), "book_id", "left_semi")
-    totals = running_total(sales, "book_id", "sale_id", "quantity", block_size, "__total")
-    rises = totals.groupBy("book_id").agg(F.count_if(F.col("__total") >= threshold).alias("rises"))
-    priced = books.select("book_id", "price").join(rises, "book_id", "left") \
-        .withColumn("rises", F.coalesce(F.col("rises"), F.lit(0)).cast("bigint"))
-    return priced.select("book_id", compound(F.col("price"), F.col("rises"), factor).alias("price"), "rises")
+    """Final price, rises and refused sales of every book, sold or not; see ``apply_sales``."""
+    unsold = books.select("book_id", "price", F.lit(0).cast("bigint").alias("total"))
+    return apply_sales(unsold, purchases, threshold, factor, block_size).select("book_id", "price", "rises", "refused_sales")
 
 
 def archive_split(purchases: DataFrame, books: DataFrame, customers: DataFrame, cutoff) -> DataFrame:

@@ -101,9 +101,9 @@ WHERE seq = 1 AND o_email IS DISTINCT FROM email
 
 
 def reprice_on_volume(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
-    """Final price and number of rises per book under the compounding volume rule.
+    """Final price, rises and refused sales per book under the compounding volume rule.
 
-    Fails when a price would exceed DECIMAL(10,2).
+    Only a sale whose rise would exceed DECIMAL(10,2) is refused.
     """
     return reprice(_t(spark, data_dir, "books"), _t(spark, data_dir, "book_purchases"), threshold)
 

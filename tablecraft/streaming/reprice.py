@@ -1,102 +1,60 @@
 """Volume repricing applied as purchases arrive, with per-book state.
 
-Purchases stream in sale-id order (each micro-batch holds later sales than the one
-before). Each sale is joined to its book's list price (unknown books drop out), then
-``applyInPandasWithState`` keeps, per book, the summed quantity, the current price and
-the number of rises. Inside a batch a book's sales are taken in sale-id order; after each
-sale whose running quantity reaches the threshold the price rises by the factor, rounded
-half up to cents. A price that no longer fits DECIMAL(10,2) fails the query. The state
-store and the checkpoint make a restart continue without repeating a sale.
+Purchases stream in sale-id order: each micro-batch holds later sales than the one before.
+A batch takes every book's price and total from the state that the batch before it wrote,
+applies its own sales with the set-based rule of ``operators.maintenance`` and writes the
+next state below its own number. A batch that runs again replaces its output, and the
+checkpoint makes a restart continue with the next sale. However many sales a book has in a
+batch, they are counted where they lie and never gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tablecraft.operators.maintenance import CENT, PRICE_LIMIT
-from tablecraft.session import ship_to_executors
+from tablecraft.operators.maintenance import apply_sales
+from tablecraft.streaming.ingest import POLL
 
-OUTPUT_SCHEMA = "book_id bigint, price decimal(10,2), rises bigint"
-STATE_SCHEMA = "total bigint, price string, rises bigint"
+STATE = "book_id bigint, price decimal(10,2), total bigint, rises bigint, refused_sales bigint"
 
 
-class PriceOverflow(ArithmeticError):
-    """A repriced book no longer fits DECIMAL(10,2)."""
-
-
-def compound_price(price: Decimal | None, steps: int, factor: Decimal) -> Decimal | None:
-    """``price`` raised ``steps`` times, rounding half up to cents each time.
-
-    The steps end early when the price no longer moves, and fail when it passes the limit.
-    """
-    if price is None:
-        return None
-    for _ in range(steps):
-        nxt = (price * factor).quantize(CENT, ROUND_HALF_UP)
-        if abs(nxt) > PRICE_LIMIT:
-            raise PriceOverflow(f"price {price} x {factor} exceeds DECIMAL(10,2)")
-        if nxt == price:
-            break
-        price = nxt
-    return price
-
-
-def reprice_state_function(threshold: int, factor: Decimal):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [b[["sale_id", "quantity", "list_price"]] for b in batches]
-        sales = pd.concat(frames).sort_values("sale_id")
-        if state.exists:
-            total, price_text, rises = state.get
-            price = None if price_text is None else Decimal(price_text)
-        else:
-            total, rises = 0, 0
-            first = sales["list_price"].iloc[0]
-            price = None if first is None or pd.isna(first) else Decimal(str(first))
-        running = total + sales["quantity"].astype("int64").cumsum()
-        new_rises = int((running >= threshold).sum())
-        price = compound_price(price, new_rises, factor)
-        total, rises = int(running.iloc[-1]), rises + new_rises
-        state.update((total, None if price is None else str(price), rises))
-        yield pd.DataFrame({"book_id": [int(key[0])], "price": [price], "rises": [rises]})
-
-    return update
-
-
-def repriced_updates(purchases: DataFrame, books: DataFrame, threshold: int = 10,
-                     factor: Decimal = Decimal("1.10")) -> DataFrame:
-    """Per batch, the new (price, rises) of every book that had a sale in the batch."""
-    ship_to_executors(purchases.sparkSession)
-    sales = purchases.select("sale_id", "book_id", "quantity") \
-        .join(books.select("book_id", F.col("price").cast("string").alias("list_price")), "book_id")
-    return sales.groupBy("book_id").applyInPandasWithState(
-        reprice_state_function(threshold, factor), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+def _state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The state after the last batch, or after the last one before ``before``."""
+    try:
+        states = spark.read.parquet(f"{root}/prices")
+    except AnalysisException:  # no batch has ended yet
+        return spark.createDataFrame([], STATE)
+    if before is not None:
+        states = states.where(F.col("batch") < before)
+    last = states.agg(F.max("batch")).first()[0]
+    return states.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def start_reprice(spark: SparkSession, purchases_stream: DataFrame, books: DataFrame, root: str,
-                  trigger: dict | None = None, threshold: int = 10) -> StreamingQuery:
-    """Start the repricing stream; each batch's updates go under ``{root}/updates`` by
-    batch id, replacing a replayed batch."""
-    updates = repriced_updates(purchases_stream, books, threshold)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/updates")
-
-    return (updates.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", f"{root}/_checkpoint")
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+                  trigger: dict | None = None, threshold: int = 10, factor: Decimal = Decimal("1.10")) -> StreamingQuery:
+    """Start the repricing stream, whose state goes below ``root``."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = _state(batch.sparkSession, root, batch_id).withColumnRenamed("price", "now")
+        counts = ("total", "rises", "refused_sales")
+        earlier = books.select("book_id", "price").join(known.withColumn("known", F.lit(True)), "book_id", "left").select(
+            "book_id", F.when(F.col("known"), F.col("now")).otherwise(F.col("price")).alias("price"),
+            *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts), F.col("known").isNotNull().alias("known"))
+        new = apply_sales(earlier.select("book_id", "price", "total"), batch, threshold, factor)
+        both = new.join(earlier.select("book_id", F.col("rises").alias("r"), F.col("refused_sales").alias("f"), "known"), "book_id")
+        (both.where(F.col("known") | (F.col("sales") > 0))
+         .select("book_id", "price", "total", (F.col("rises") + F.col("r")).alias("rises"),
+                 (F.col("refused_sales") + F.col("f")).alias("refused_sales"))
+         .write.mode("overwrite").parquet(f"{root}/prices/batch={batch_id}"))
+
+    return (purchases_stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(**(trigger or POLL)).start())
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Each book's latest (price, rises) from the written updates."""
-    updates = spark.read.parquet(f"{root}/updates")
-    latest = updates.groupBy("book_id").agg(F.max(F.struct("batch_id", "price", "rises")).alias("s"))
-    return latest.select("book_id", F.col("s.price").alias("price"), F.col("s.rises").cast("bigint").alias("rises"))
+    """Price, rises and refused sales of every known book that had a sale."""
+    return _state(spark, root).select("book_id", "price", "rises", "refused_sales")

@@ -29,28 +29,32 @@ def test_matches_sql(spark, request, folder, fn, sql):
 
 def _brute_reprice(books, sales, threshold=10):
     price = {b: (None if p is None else Decimal(p)) for b, p in books}
-    total, rises = {}, {b: 0 for b, _ in books}
+    total, rises, refused = ({b: 0 for b in price} for _ in range(3))
     for _, b, q in sorted(sales):
         if b not in price:
             continue
-        total[b] = total.get(b, 0) + q
-        if total[b] >= threshold:
-            rises[b] += 1
-            if price[b] is not None:
-                price[b] = (price[b] * Decimal("1.10")).quantize(Decimal("0.01"), ROUND_HALF_UP)
-                assert abs(price[b]) <= Decimal("99999999.99")
-    return {b: (price[b], rises[b]) for b in price}
+        if total[b] + q >= threshold and price[b] is not None:
+            after = (price[b] * Decimal("1.10")).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            if abs(after) > Decimal("99999999.99"):
+                refused[b] += 1
+                continue
+            price[b], rises[b] = after, rises[b] + 1
+        total[b] += q
+    return {b: (price[b], rises[b], refused[b]) for b in price}
 
 
 def test_reprice_matches_step_by_step(spark):
     # Made-up books and sales, including a NULL price, an unknown book, tiny and negative
     # prices, and sales split across running-total blocks.
-    books = [(1, "10.00"), (2, None), (3, "0.04"), (4, "10.05"), (5, "-1.00"), (6, "5.55")]
-    sales = [(i, 1 + i % 6, 1 + (i * 7) % 4) for i in range(1, 120)] + [(500, 99, 50)]
+    # Prices near the limit can rise once or not at all.
+    books = [(1, "10.00"), (2, None), (3, "0.04"), (4, "10.05"), (5, "-1.00"), (6, "5.55"), (7, "95000000.00"), (8, "99999999.99"),
+             (9, "90909090.90"), (10, "90909090.91"), (11, "-99999999.99"), (12, "7.00"), (13, "91000000.00"), (14, "0.00")]
+    sales = [(i, 1 + i % 11, 1 + (i * 7) % 4) for i in range(1, 400)] + [(500, 99, 50)]
+    sales += [(1000 + i, 13, q) for i, q in enumerate([10, 0, 6, 5, 0, 4, 3, 2, 1, 1, 0, 9])]
     bdf = spark.createDataFrame([(b, None if p is None else Decimal(p)) for b, p in books],
                                 "book_id bigint, price decimal(10,2)")
     sdf = spark.createDataFrame(sales, "sale_id bigint, book_id bigint, quantity int")
-    got = {r.book_id: (r.price, r.rises) for r in reprice(bdf, sdf, 10, block_size=16).collect()}
+    got = {r.book_id: (r.price, r.rises, r.refused_sales) for r in reprice(bdf, sdf, 10, block_size=16).collect()}
     assert got == _brute_reprice(books, sales)
 
 
@@ -61,18 +65,15 @@ def test_reprice_hand_case(spark):
     assert (row.price, row.rises) == (Decimal("12.10"), 2)
 
 
-def test_reprice_overflow_fails(spark, sf01):
-    with pytest.raises(Exception):
-        B.reprice_on_volume(spark, sf01).collect()
-
-
-def test_reprice_small_scale_matches(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_reprice_job_matches_step_by_step(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     con = duckdb_views(data_dir)
     books = con.execute("SELECT book_id, CAST(price AS VARCHAR) FROM books").fetchall()
     sales = con.execute("SELECT sale_id, book_id, quantity FROM book_purchases").fetchall()
-    got = {r.book_id: (r.price, r.rises) for r in B.reprice_on_volume(spark, data_dir).collect()}
-    assert got == _brute_reprice(books, sales)
+    found = B.reprice_on_volume(spark, data_dir)
+    assert found.columns == ["book_id", "price", "rises", "refused_sales"]
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == _brute_reprice(books, sales)
 
 
 def test_running_total_blocks(spark):
@@ -136,16 +137,12 @@ def test_audit_blocks_carry_previous_record(spark):
 
 
 def test_small_rises_compound_without_a_cap(spark):
-    from decimal import Decimal
-
     from pyspark.sql import functions as F
 
     from tablecraft.operators.maintenance import compound
-    from tablecraft.streaming.reprice import compound_price
 
     one = spark.sql("select cast(10 as decimal(10,2)) price, 300 steps")
-    assert one.select(compound(F.col("price"), F.col("steps"), Decimal("1.01"))).first()[0] == Decimal("197.85")
-    assert compound_price(Decimal("10.00"), 300, Decimal("1.01")) == Decimal("197.85")
+    assert tuple(one.select(compound(F.col("price"), F.col("steps"), Decimal("1.01"))).first()[0]) == (Decimal("197.85"), 300)
 
 
 def test_archive_job_rerun_finds_its_archive(spark, sf01):
