@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.bands import price_band, price_tier, stay_band
-from tablecraft.functions.dates import parse_date_strict, valid_date
+from tablecraft.functions.dates import valid_date
 from tablecraft.functions.numeric import clip, nan_to_null
 
 # How review dates are treated.
@@ -24,7 +24,7 @@ DATE_AS_TEXT_NAT = "text_nat"            # keep text, NULL becomes the text NaT
 DATE_FILL_MIN_KEPT = "fill_min_kept"      # parse; missing or bad gets the earliest kept date
 DATE_DEFAULT = "default"                  # parse; missing or bad gets a default date
 DATE_NULL = "null"                        # parse; missing or bad stays NULL
-DATE_FILL_MIN_TEXT = "fill_min_text"      # NULL gets the smallest raw text, then strict parse
+DATE_FILL_MIN_VALID = "fill_min_valid"    # NULL gets the earliest raw date; bad text drops the row
 DATE_DEFAULT_MISSING = "default_missing"  # NULL gets a default date, bad text becomes NULL
 
 
@@ -50,7 +50,7 @@ EXPLORE = CleaningPolicy(review_date=DATE_AS_TEXT_NAT, fill_names="Unknown",
 FULL_REFRESH = CleaningPolicy(review_date=DATE_FILL_MIN_KEPT, clip_values=True, dedupe=True)
 LAKE = CleaningPolicy(review_date=DATE_DEFAULT, add_price_tier=True)
 WAREHOUSE = CleaningPolicy(review_date=DATE_NULL)
-WAREHOUSE_DAILY = CleaningPolicy(review_date=DATE_FILL_MIN_TEXT)
+WAREHOUSE_DAILY = CleaningPolicy(review_date=DATE_FILL_MIN_VALID)
 DATAFLOW = CleaningPolicy(review_date=DATE_DEFAULT_MISSING)
 
 PRESETS = {
@@ -69,11 +69,16 @@ def loaded_condition():
     return (F.col("price") > 0) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
+def bad_review_date():
+    """Rows whose review date is text that is no date; a missing one is not bad."""
+    return F.col("last_review").isNotNull() & valid_date(F.col("last_review")).isNull()
+
+
 def clean(df: DataFrame, policy: CleaningPolicy, raw: DataFrame | None = None) -> DataFrame:
     """Clean listing rows by ``policy``.
 
-    ``raw`` is the unfiltered table whose smallest review text fills missing dates under
-    ``DATE_FILL_MIN_TEXT``; it defaults to ``df``.
+    ``raw`` is the unfiltered table whose earliest valid review date fills missing dates under
+    ``DATE_FILL_MIN_VALID``; it defaults to ``df``.
     """
     columns = df.columns
     out = keep_positive_price(df)
@@ -94,10 +99,10 @@ def clean(df: DataFrame, policy: CleaningPolicy, raw: DataFrame | None = None) -
         # A scalar subquery: one value computed once, no join.
         first = out.agg(F.min("last_review")).scalar()
         out = out.withColumn("last_review", F.coalesce(lr, first))
-    elif policy.review_date == DATE_FILL_MIN_TEXT:
+    elif policy.review_date == DATE_FILL_MIN_VALID:
         source = raw if raw is not None else df
-        smallest = source.agg(F.min("last_review")).scalar()
-        out = out.withColumn("last_review", F.coalesce(lr, smallest))
+        earliest = source.agg(F.min(valid_date(F.col("last_review")))).scalar()
+        out = out.filter(~bad_review_date()).withColumn("last_review", F.coalesce(valid_date(lr), earliest))
     else:
         raise ValueError(f"unknown review date rule {policy.review_date!r}")
 
@@ -124,9 +129,6 @@ def clean(df: DataFrame, policy: CleaningPolicy, raw: DataFrame | None = None) -
             "reviews_per_month": clip(F.col("reviews_per_month"), -rate, rate),
         })
 
-    if policy.review_date == DATE_FILL_MIN_TEXT:
-        out = out.withColumn("last_review", parse_date_strict(F.col("last_review"), "review date"))
-
     if policy.dedupe:
         out = dedupe_first(out)
 
