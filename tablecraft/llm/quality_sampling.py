@@ -16,25 +16,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import map_batches, slices, stored
+from tablecraft.llm.common import REMEMBERED_CHARS, kept, map_batches, shared, slices
 from tablecraft.operators.ordering import with_positions
+from tablecraft.session import stored
 
 BUCKETS = 10_000
 # Words whose hash a worker remembers; further words are hashed each time.
 WORD_MEMORY = 400_000
-_HASHES: dict[str, int] = {}
 
 
 def buckets_of(text: str, buckets: int = BUCKETS) -> np.ndarray:
     """Hash buckets of the words and word pairs of ``text``, repeats included."""
-    words = text.lower().split()
-    found = list(map(_HASHES.get, words))
+    words, known = text.lower().split(), kept("hashes", dict)
+    found = list(map(known.get, words))
     if None in found:
         for i, word in enumerate(words):
             if found[i] is None:
                 found[i] = zlib.crc32(word.encode("utf-8", "replace"))
-                if len(_HASHES) < WORD_MEMORY:
-                    _HASHES[word] = found[i]
+                if len(known) < WORD_MEMORY and len(word) <= REMEMBERED_CHARS:
+                    known[word] = found[i]
     single = np.array(found, np.int64)
     pairs = (single[:-1] * 1_000_003 + single[1:]) % 2_147_483_647
     return np.r_[single, pairs] % buckets
@@ -76,7 +76,7 @@ def resample(docs: DataFrame, share: float, target_col: str, id_col: str = "doc_
     """
     counts = model_counts(docs, target_col, text_col, buckets) + 1.0
     logs = np.log(counts / counts.sum(axis=1, keepdims=True))
-    ratio = docs.sparkSession.sparkContext.broadcast(logs[0] - logs[1])
+    ratio = shared(docs.sparkSession, logs[0] - logs[1])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -26,6 +26,8 @@ from tablecraft.llm.vector_search import top_products
 from tablecraft.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
+# Good documents that the quality sample is drawn to resemble.
+TARGET_DOCS = 50_000
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -79,11 +81,14 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn to resemble those labelled good and not toxic.
 
     The sample is as large a share of all documents as such documents are of the labelled.
+    The target model learns from at most ``TARGET_DOCS`` of them, chosen by a hash of their
+    ids, so these ids can always be sent to the documents and no text is moved.
     """
     labels = (read_table(spark, data_dir, "labels").groupBy("doc_id")
               .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")))
     share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    target = labels.where("good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(target), "doc_id", "left")
     return resample(docs, share, "good")
 
 

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.llm.quality_sampling import buckets_of, resample
@@ -28,3 +29,21 @@ def test_prefers_good_documents(spark, sf01):
     assert len(found) == spark.read.parquet(f"{sf01}/documents.parquet").count()
     share = {k: np.mean([r.selected for r in found if labels.get(r.doc_id) == k]) for k in (0, 1)}
     assert share[1] > share[0] + 0.3
+
+
+def test_whole_query(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").collect()
+    good = {r.doc_id for r in labels if r.quality == 1 and not r.toxic}
+    rows = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()
+    seen = {r.doc_id: Counter(buckets_of(r.text or "").tolist()) for r in rows}
+    counts = [np.ones(10_000), np.ones(10_000)]
+    for doc_id, buckets in seen.items():
+        for bucket, n in buckets.items():
+            counts[1][bucket] += n
+            counts[0][bucket] += n * (doc_id in good)
+    ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    found = {r.doc_id: r for r in quality_sample(spark, sf01).collect()}
+    for doc_id, buckets in seen.items():
+        assert found[doc_id].log_weight == pytest.approx(sum(n * ratio[b] for b, n in buckets.items()), abs=1e-6)
+    best = sorted(found, key=lambda i: (-found[i].noisy_weight, i))[:round(len(rows) * len(good) / len(labels))]
+    assert {i for i, r in found.items() if r.selected} == set(best)
