@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import map_batches, slices
+from tablecraft.llm.common import kept, map_batches, shared, slices
 
 UNKNOWN = "und"
 # Each language's dictionary comes from about this many labelled rows, of which the first
@@ -33,8 +32,10 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str) -> str:
-    """Lower-case words with everything between them made one space."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip()
+    """Lower-case words with everything between them made one space; empty without a letter."""
+    words = NOT_LETTERS.sub(" ", text.lower()).strip()
+    # Signs such as fractions and circled numbers count as word characters.
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -61,7 +62,6 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
             for lang, texts in found.items()}
 
 
-@lru_cache(maxsize=2)
 def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list:
     import zstandard
 
@@ -93,12 +93,12 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col
     0 and not accepted; ties go to the language first in the alphabet and are not accepted.
     Input columns of those names are replaced.
     """
-    learned = docs.sparkSession.sparkContext.broadcast(tuple(sorted(dictionaries.items())))
+    learned = shared(docs.sparkSession, tuple(sorted(dictionaries.items())))
     rest = [c for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
     at = rest.index(text_col)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = _compressors(learned.value)
+        compressors = kept(learned.value, lambda: _compressors(learned.value))
         for batch in slices(batches):
             found = [classify(t, compressors) for t in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -67,8 +67,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = found.withColumn("_old", old)
     differs = lambda name: F.coalesce(F.col("headers")[name] != F.col("_old")[name], F.lit(False))
     has_etag = F.col("headers")["etag"].isNotNull() & F.col("_old")["etag"].isNotNull()
+    # A revisit compares tags weakly: W/"x" and "x" name the same content.
+    strong = lambda tags: F.regexp_replace(F.trim(tags["etag"]), "^W/", "")
+    retagged = strong(F.col("headers")) != strong(F.col("_old"))
     outcome = (F.when(F.col("_found").isNull(), "missing")
-               .when(F.when(has_etag, differs("etag")).otherwise(differs("last-modified")), "changed")
+               .when(F.when(has_etag, retagged).otherwise(differs("last-modified")), "changed")
                .otherwise("resolved"))
     updates = F.map_filter("headers", lambda k, _: k.isin(UPDATABLE))
     merged = F.map_concat(F.map_filter("_old", lambda k, _: ~F.map_contains_key(updates, k)), updates)

@@ -1,7 +1,7 @@
 import random
 import zlib
 
-from tablecraft.llm.language_id import identify_languages, learn_dictionaries
+from tablecraft.llm.language_id import identify_languages, learn_dictionaries, letters_only
 from tablecraft.llm.queries import document_languages
 
 
@@ -42,3 +42,7 @@ def test_odd_rows(odd_docs, no_docs):
     assert learn_dictionaries(no_docs) == {}
     assert identify_languages(no_docs, {}).count() == 0
     assert {r.lang_pred for r in identify_languages(odd_docs, {}).collect()} == {"und"}
+
+
+def test_signs_are_no_letters():
+    assert [letters_only(t) for t in ("½ ² ① 12_3", "٣", "x½")] == ["", "", "x½"]

@@ -48,3 +48,12 @@ def test_canonical_url(spark):
     docs = spark.createDataFrame([(u,) for u in urls], "url string")
     assert [r[0] for r in docs.select(canonical_url(docs.url)).collect()] == [
         "https://a.org/B?C=d", "http://a.org:8080/", "http://a.org/?x=1", "http://a.org/", None]
+
+
+def test_tags_are_compared_weakly(spark):
+    # Captures made up for this test.
+    rows = [("a", "http://e.org/", at(0), 200, {"etag": '"x"'}, "body", None)]
+    rows += [(name, "http://e.org/", at(i), 304, {"etag": tag}, None, None)
+             for i, (name, tag) in enumerate([("same", 'W/"x"'), ("other", 'W/"y"')], 1)]
+    found = {r.record_id: r.outcome for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {"same": "resolved", "other": "changed"}
