@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import map_batches, slices, stored
+from tablecraft.llm.common import kept, map_batches, shared, slices
 from tablecraft.llm.packing import byte_symbols, word_encoder
 from tablecraft.llm.piece_spans import SPACE, piece_encoder
+from tablecraft.session import stored
 
 # Pairs whose counts every task holds.
 FREQUENT_PAIRS = 500_000
@@ -147,11 +147,6 @@ class TwoTokenizers:
                 "groups_sha256": digests, "pairs": distinct, "times": times}
 
 
-@lru_cache(maxsize=1)
-def two_tokenizers(tokenizer_json: str, model: bytes) -> TwoTokenizers:
-    return TwoTokenizers(tokenizer_json, model)
-
-
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count in how many rows each pair occurs, a bounded number of pairs at a time."""
     def counted(pairs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,10 +177,10 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     whose bytes the tokens of either side don't spell. Repeated rows count as documents.
     """
     with open(tokenizer_file, encoding="utf-8") as source, open(model_file, "rb") as model:
-        files = docs.sparkSession.sparkContext.broadcast((source.read(), model.read()))
+        files = shared(docs.sparkSession, (source.read(), model.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = two_tokenizers(*files.value)
+        both = kept("both", lambda: TwoTokenizers(*files.value))
         for batch in slices(batches, 200):
             found = both.align(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], names=[id_col, *found])
@@ -201,7 +196,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     highest = pairs.groupBy("a").agg(F.max("docs").alias("highest"))
     rated = pairs.join(F.broadcast(highest), "a").select("pair", "docs", (F.col("docs") == F.col("highest")).alias("best"))
     frequent = rated.orderBy(F.desc("docs"), "pair").limit(frequent_pairs).toPandas().sort_values("pair")
-    known = docs.sparkSession.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in ("pair", "docs", "best")))
+    known = shared(docs.sparkSession, tuple(frequent[c].to_numpy() for c in ("pair", "docs", "best")))
 
     def look_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """All pairs of a batch: their row, the pair, its links, its place among the frequent, and whether it is one."""

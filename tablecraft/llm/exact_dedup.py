@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import map_batches, stored
+from tablecraft.llm.common import map_batches
+from tablecraft.session import stored
 
 # Bytes of each text that the sort and the sampled splitters look at before the digest.
 HEAD_BYTES = 64

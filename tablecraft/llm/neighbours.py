@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import map_batches, slices, stored
-from tablecraft.session import ship_to_executors
+from tablecraft.llm.common import map_batches, shared, slices
+from tablecraft.session import ship_to_executors, stored
 
 TABLES = 2
 BLOCK_ROWS = 8192
@@ -197,7 +197,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
     # One count for each code of each table: their number depends on the vectors' length alone.
     counted = map_batches(rows.select("vector"), encode, "table long, code long").groupBy("table", "code").count()
     axes = 2 << max(0, length.n - 1).bit_length()
-    blocks = spark.sparkContext.broadcast(Blocks({(t, c): n for t, c, n in counted.collect()}, axes * axes))
+    blocks = shared(spark, Blocks({(t, c): n for t, c, n in counted.collect()}, axes * axes))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

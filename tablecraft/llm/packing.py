@@ -15,7 +15,6 @@ import json
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import map_batches, slices, stored
+from tablecraft.llm.common import REMEMBERED_CHARS, kept, map_batches, shared, slices
+from tablecraft.session import stored
 
 # Pieces that one packer places. More packers run as the input grows; each leaves at most
 # a few sequences unfilled.
@@ -102,14 +102,13 @@ class WordEncoder:
             for i, word in enumerate(rest):
                 if parts[i] is None:
                     parts[i] = self._packed(" " + word)
-                    if len(known) < WORD_MEMORY:
+                    if len(known) < WORD_MEMORY and len(word) <= REMEMBERED_CHARS:
                         known[word] = parts[i]
         return self._packed(first) + b"".join(parts)
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+    return kept(("words", tokenizer_json), lambda: WordEncoder(tokenizer_json))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2,
@@ -123,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         tokenizer_json = source.read()
-    tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    tokenizer = shared(docs.sparkSession, tokenizer_json)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,13 +10,12 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablecraft.llm.common import map_batches, slices
+from tablecraft.llm.common import REMEMBERED_CHARS, kept, map_batches, shared, slices
 
 # Words whose pieces a worker remembers; further words are encoded each time.
 WORD_MEMORY = 300_000
@@ -144,15 +143,14 @@ class PieceEncoder:
                 if parts[i] is None:
                     ids = self.model.encode(word, num_threads=1)
                     parts[i] = struct.pack(f"<{len(ids)}I", *ids)
-                    if len(known) < WORD_MEMORY:
+                    if len(known) < WORD_MEMORY and len(word) <= REMEMBERED_CHARS:
                         known[word] = parts[i]
         ids = np.frombuffer(b"".join(parts), "<u4")
         return ids, np.cumsum(self.covers[ids]) - 1  # the first piece's space is not in the text
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
+    return kept(("pieces", model), lambda: PieceEncoder(model))
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,7 +162,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     A null text counts as empty; repeated rows give repeated results.
     """
     with open(model_file, "rb") as source:
-        model = docs.sparkSession.sparkContext.broadcast(source.read())
+        model = shared(docs.sparkSession, source.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model.value)

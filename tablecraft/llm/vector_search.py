@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.common import stored
-from tablecraft.session import ship_to_executors
+from tablecraft.session import ship_to_executors, stored
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 2048

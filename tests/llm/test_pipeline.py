@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -36,3 +37,17 @@ def test_sequences_hold_the_texts(spark, odd_docs):
     found = Counter(i for s in sequences.values() for i in np.frombuffer(s, "<u4").tolist())
     wanted = Counter(i for r in docs.collect() for i in [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2])
     assert found == wanted
+
+
+def test_columns_named_like_results_and_empty_tables(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").drop("n_chars").limit(300)
+    names = ["score", "accepted", "lang_pred", "kept", "keep_id", "group_size", "text_sha256", "secrets", "redacted", "component_id"]
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names)).persist()
+    left, empty = docs, docs.where("false")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = corpus_pipeline.stored(stage(spark, left, sf01), "test")
+        empty = corpus_pipeline.stored(stage(spark, empty, sf01), "test")
+        assert left.columns == docs.columns and empty.columns == docs.columns
+    assert left.count() > 200 and empty.count() == 0
+    assert all(left.where(F.col(name) != F.concat(F.lit(f"{name} "), "doc_id")).isEmpty() for name in names)
+    assert corpus_pipeline.packed(spark, empty, sf01).count() == 0
