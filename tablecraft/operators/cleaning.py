@@ -159,3 +159,32 @@ def dedupe_first(df: DataFrame, key: str = "id") -> DataFrame:
     best = F.min(F.struct(*order, *[F.col(c) for c in rest])).alias("__tc_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"__tc_best.{c}").alias(c) for c in rest]) \
         .select(*df.columns)
+
+
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def repair_labels(df: DataFrame, label: str, near: str, report: str = "repair") -> DataFrame:
+    """Give every row the usual spelling of its ``label``, filled from its neighbours where missing.
+
+    Texts that differ only in case and surrounding white space are one label; its usual
+    spelling is the text most rows use. A row without a label (NULL or blank) gets the one
+    named most often among rows with the same ``near``. Ties take the smallest text.
+    ``report`` says what was done: none, spelling, neighbourhood (filled) or unknown.
+
+    Only counts per distinct text are compared and joined back to the rows.
+    """
+    form = F.lower(F.btrim(F.col(label), F.lit(WHITE_SPACE)))
+    named = df.groupBy(label, near).agg(F.count(F.lit(1)).alias("__n")).withColumn("__form", form).where("__form != ''")
+
+    def most_rows(counts: DataFrame, by: str, text: str, name: str) -> DataFrame:
+        sums = counts.groupBy(by, text).agg(F.sum("__n").alias("__n"))
+        return sums.groupBy(by).agg(F.min(F.struct(-F.col("__n"), F.col(text).alias("text")))["text"].alias(name))
+
+    usual = most_rows(named, "__form", label, "__usual")
+    texts = named.select(label, "__form").distinct().join(usual, "__form").select(label, "__usual")
+    filled = most_rows(named.where(F.col(near).isNotNull()).join(usual, "__form"), near, "__usual", "__filled")
+    done = (F.when(F.col("__usual") == F.col(label), "none").when(F.col("__usual").isNotNull(), "spelling")
+            .when(F.col("__filled").isNotNull(), "neighbourhood").otherwise("unknown"))
+    return df.join(texts, label, "left").join(filled, near, "left").select(
+        *[F.coalesce("__usual", "__filled").alias(c) if c == label else F.col(c) for c in df.columns], done.alias(report))

@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from tablecraft.operators.history import with_record_of_day
 from tablecraft.operators.joins import (
     average_price_by_genre, foreign_key_orphans, names_with_more_than, rank_by_price_in_group,
     register_avg_price_function, register_top_titles_function, title_search, top_titles_by_revenue,
 )
 from tablecraft.operators.maintenance import (
-    archive_split, audit_changes, backdate_join_dates as backdate, bulk_update_prices,
+    AUDITED_COLUMNS, archive_split, audit_changes, backdate_join_dates as backdate, bulk_update_prices,
     reprice_on_volume as reprice,
 )
-from tablecraft.session import job_dir, run_dir
+from tablecraft.operators.scores import add_scores
+from tablecraft.session import job_dir, run_dir, stored
 from tablecraft.sources.tables import read_table
 
 log = logging.getLogger("tablecraft")
@@ -274,3 +276,55 @@ SELECT CAST(cohort AS DATE) AS cohort_month, date_diff('month', cohort, month) A
   count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / n AS retention
 FROM bought JOIN sizes USING (cohort) GROUP BY cohort, month, n
 """
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each customer from 1 to 5 by how recently, how often and for how much they
+    bought, to choose whom to win back or reward.
+
+    Purchases are valued at the book's current price; those of unknown or unpriced books
+    count, but add nothing to the amount spent.
+    """
+    sales = _t(spark, data_dir, "book_purchases").where("customer_id is not null and sale_date is not null")
+    valued = sales.join(_t(spark, data_dir, "books").select("book_id", "price"), "book_id", "left")
+    spent = F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0)).cast("decimal(38,2)")
+    customers = stored(valued.groupBy("customer_id").agg(
+        F.max("sale_date").alias("last"), F.count(F.lit(1)).alias("purchases"), spent.alias("spent")), "customer_scores")
+    scored = add_scores(customers, {"last": "recency_score", "purchases": "frequency_score", "spent": "spent_score"})
+    today = customers.agg(F.max("last")).scalar()
+    return scored.select("customer_id", F.datediff(today, "last").cast("bigint").alias("days_since_last"),
+                         "purchases", "spent", "recency_score", "frequency_score", "spent_score")
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH c AS (
+  SELECT customer_id, max(sale_date) AS last, count(*) AS purchases,
+    CAST(coalesce(sum(quantity * price), 0) AS DECIMAL(38,2)) AS spent
+  FROM book_purchases LEFT JOIN books USING (book_id)
+  WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, date_diff('day', last, max(last) OVER ()) AS days_since_last, purchases, spent,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last) - 1) // count(*) OVER () AS INT) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INT) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INT) AS spent_score
+FROM c
+"""
+
+
+def purchase_customer_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the name and email its customer had on that day, to reissue old
+    receipts as they were."""
+    return with_record_of_day(
+        _t(spark, data_dir, "book_purchases").select("sale_id", "customer_id", "book_id", "quantity", "sale_date"), "sale_date",
+        _t(spark, data_dir, "book_customers"), _t(spark, data_dir, "customer_edits"), "customer_id", AUDITED_COLUMNS)
+
+
+PURCHASE_CUSTOMER_DETAILS_SQL = """
+SELECT sale_id, p.customer_id, book_id, quantity, sale_date,
+  CASE WHEN e.edit_id IS NULL THEN c.first_name ELSE e.first_name END AS first_name,
+  CASE WHEN e.edit_id IS NULL THEN c.last_name ELSE e.last_name END AS last_name,
+  CASE WHEN e.edit_id IS NULL THEN c.email ELSE e.email END AS email, e.edit_id
+FROM book_purchases p
+LEFT JOIN book_customers c ON c.customer_id = p.customer_id AND sale_date IS NOT NULL
+LEFT JOIN customer_edits e ON e.customer_id = c.customer_id AND CAST(edited_at AS DATE) <= sale_date
+QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY e.edit_id DESC NULLS LAST) = 1
+"""

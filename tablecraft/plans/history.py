@@ -1,12 +1,12 @@
 """Listing table history from ``listing_changes``: contents as of a commit version or a
-time, and the change feed between two versions."""
+time, the change feed between two versions, and the market after every commit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.operators.history import as_of_time, as_of_version, change_feed
+from tablecraft.operators.history import as_of_time, as_of_version, change_feed, group_history
 from tablecraft.sources.tables import read_table
 
 VALUE_COLUMNS = ("name", "neighbourhood_group", "room_type", "price", "minimum_nights", "availability_365")
@@ -58,3 +58,23 @@ WHERE a.id IS NULL OR b.id IS NULL
    OR a.room_type IS DISTINCT FROM b.room_type OR a.price IS DISTINCT FROM b.price
    OR a.minimum_nights IS DISTINCT FROM b.minimum_nights OR a.availability_365 IS DISTINCT FROM b.availability_365
 """
+
+
+def borough_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of listings and their mean price in each borough after every commit, to
+    follow how the market developed."""
+    return group_history(_changes(spark, data_dir), "id", "neighbourhood_group", "price") \
+        .withColumnsRenamed({"keys": "listings", "mean": "avg_price"})
+
+
+BOROUGH_MARKET_HISTORY_SQL = """
+WITH last AS (
+  SELECT * FROM listing_changes
+  QUALIFY row_number() OVER (PARTITION BY id, version ORDER BY change_id DESC) = 1),
+commits AS (SELECT version, max(committed_at) AS committed_at FROM listing_changes GROUP BY version)
+SELECT c.version, neighbourhood_group, c.committed_at, count(*) AS listings, avg(price) AS avg_price
+FROM commits c JOIN (
+  SELECT id, version, action, neighbourhood_group, price, lead(version) OVER (PARTITION BY id ORDER BY version) AS until
+  FROM last) l ON l.version <= c.version AND (until IS NULL OR c.version < until)
+WHERE action <> 'delete' GROUP BY ALL
+"""
