@@ -1,4 +1,4 @@
-"""Tables kept up to date by a stream: the current listings, and sales per hour.
+"""Tables kept up to date by a stream: the current listings, sales per hour, and shop visits.
 
 A batch writes below its own number, from what earlier batches wrote, so a batch that is
 run again after a failure replaces its own output and nothing is counted twice. The
@@ -7,10 +7,10 @@ checkpoint sees to it that a restart goes on with the next rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,12 @@ from tablecraft.streaming.ingest import POLL
 # What a change carries of a listing.
 LISTING_VALUES = ("name", "neighbourhood_group", "room_type", "price", "minimum_nights", "availability_365")
 STATE_COLUMNS = ("id", "host_id", "version", "change_id", "deleted", "ever_deleted", *LISTING_VALUES)
-# Listings are kept in so many parts by id; a batch rewrites only those that it changes.
-LISTING_PARTS = 64
+# Listings and visits are kept in so many parts by key; a batch rewrites only those that it changes.
+PARTS = 64
+# A longer pause between two transactions of a user ends a visit. The slots of an hour are no longer than it.
+VISIT_PAUSE, SLOT_MINUTES = "INTERVAL 30 MINUTES", 30
+VISIT_COLUMNS = ("user_id", "visit_start", "visit_end", "transactions", "revenue")
+VISIT_DDL = "user_id BIGINT, visit_start TIMESTAMP_NTZ, visit_end TIMESTAMP_NTZ, transactions BIGINT, revenue DECIMAL(38,2)"
 
 
 def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], root: str, trigger: dict | None) -> StreamingQuery:
@@ -35,20 +39,23 @@ def _merged(states: DataFrame) -> DataFrame:
     return found.select("id", F.when(~F.col("ever_deleted"), F.col("host_id")).alias("host_id"), "latest.*", "ever_deleted").select(*STATE_COLUMNS)
 
 
-def _write_parts(states: DataFrame, root: str, batch_id: int) -> None:
-    part = F.pmod(F.xxhash64("id"), F.lit(LISTING_PARTS)).cast("int")
-    (states.withColumn("part", part).repartition("part").write.mode("overwrite").partitionBy("part")
-     .parquet(f"{root}/listings/batch={batch_id}"))
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
 
 
-def _states(spark: SparkSession, root: str, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+def _write_parts(states: DataFrame, folder: str, batch_id: int) -> None:
+    """Write states in parts by their first column."""
+    (states.withColumn("part", _part(states.columns[0])).repartition("part").write.mode("overwrite").partitionBy("part")
+     .parquet(f"{folder}/batch={batch_id}"))
+
+
+def _states(table: DataFrame, columns: Sequence[str], before: int | None = None, parts: list[int] | None = None) -> DataFrame:
     """The newest state of every part, or of ``parts``, written before a batch."""
-    table = spark.read.parquet(f"{root}/listings")
     if before is not None:
         table = table.where(F.col("batch") < before)
     newest = dict(map(tuple, table.groupBy("part").agg(F.max("batch")).collect()))
     files = [(F.col("part") == p) & (F.col("batch") == b) for p, b in newest.items() if parts is None or p in parts]
-    return table.where(reduce(Column.__or__, files, F.lit(False))).select(*STATE_COLUMNS)
+    return table.where(reduce(Column.__or__, files, F.lit(False))).select(*columns)
 
 
 def create_current_listings(listings: DataFrame, root: str) -> None:
@@ -57,7 +64,7 @@ def create_current_listings(listings: DataFrame, root: str) -> None:
     last = listings.groupBy("id").agg(F.max(F.struct(*order)).alias("last")).select("id", "last.*")
     none = F.lit(None).cast("long")
     _write_parts(last.select("id", "host_id", none.alias("version"), none.alias("change_id"), F.lit(False).alias("deleted"),
-                             F.lit(False).alias("ever_deleted"), *LISTING_VALUES), root, -1)
+                             F.lit(False).alias("ever_deleted"), *LISTING_VALUES), f"{root}/listings", -1)
 
 
 def start_listing_merge(changes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
@@ -72,9 +79,10 @@ def start_listing_merge(changes: DataFrame, root: str, trigger: dict | None = No
         new = _merged(batch.where(F.col("action").isin("insert", "update", "delete"))
                       .select("id", F.lit(None).cast("long").alias("host_id"), "version", "change_id",
                               deleted.alias("deleted"), deleted.alias("ever_deleted"), *LISTING_VALUES)).persist()
-        parts = [r[0] for r in new.select(F.pmod(F.xxhash64("id"), F.lit(LISTING_PARTS)).cast("int")).distinct().collect()]
+        parts = [r[0] for r in new.select(_part("id")).distinct().collect()]
         if parts:
-            _write_parts(_merged(_states(batch.sparkSession, root, batch_id, parts).unionByName(new)), root, batch_id)
+            old = _states(batch.sparkSession.read.parquet(f"{root}/listings"), STATE_COLUMNS, batch_id, parts)
+            _write_parts(_merged(old.unionByName(new)), f"{root}/listings", batch_id)
         new.unpersist()
 
     return _start(changes, merge, root, trigger)
@@ -82,7 +90,7 @@ def start_listing_merge(changes: DataFrame, root: str, trigger: dict | None = No
 
 def current_listings(spark: SparkSession, root: str) -> DataFrame:
     """The listings in the table, each with the version of the last change applied to it."""
-    return (_states(spark, root).where(~F.col("deleted"))
+    return (_states(spark.read.parquet(f"{root}/listings"), STATE_COLUMNS).where(~F.col("deleted"))
             .select("id", "host_id", *LISTING_VALUES, F.col("version").alias("last_version")))
 
 
@@ -118,3 +126,49 @@ def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
     latest = F.max(F.struct("batch", "transactions", "buyers", "revenue")).alias("latest")
     return (spark.read.parquet(f"{root}/hours").groupBy("hour_start").agg(latest)
             .select("hour_start", "latest.transactions", "latest.buyers", "latest.revenue"))
+
+
+def _joined_visits(pieces: DataFrame) -> DataFrame:
+    """Join each user's pieces of visits that no longer pause lies between."""
+    along = Window.partitionBy("user_id").orderBy("visit_start", "visit_end")
+    last_end = F.max("visit_end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("visit_start") <= last_end + F.expr(VISIT_PAUSE), 0).otherwise(1)
+    number = F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (pieces.withColumn("opens", opens).withColumn("visit", number).groupBy("user_id", "visit")
+            .agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                 F.sum("transactions").alias("transactions"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+            .select(*VISIT_COLUMNS))
+
+
+def start_shop_visits(transactions: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Group each user's transactions into visits, which a pause of over 30 minutes ends.
+
+    Transactions of one half hour always belong together, so a batch is first reduced to one
+    piece per user and half hour. The pieces are then joined with the visits known so far; a
+    late one can lengthen a visit or join two. So a user never has more than 48 rows a day to
+    put in order, however many transactions they make.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        slot = F.floor(F.minute("ts") / SLOT_MINUTES)
+        pieces = (batch.groupBy("user_id", F.to_date("ts"), F.hour("ts"), slot)
+                  .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count("*").alias("transactions"),
+                       F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,2)").alias("revenue"))
+                  .select(*VISIT_COLUMNS).persist())
+        parts = [r[0] for r in pieces.select(_part("user_id")).distinct().collect()]
+        if parts:
+            known = _states(_visits(batch.sparkSession, root), VISIT_COLUMNS, batch_id, parts)
+            _write_parts(_joined_visits(known.unionByName(pieces)), f"{root}/visits", batch_id)
+        pieces.unpersist()
+
+    # The first batch reads the empty table.
+    _write_parts(transactions.sparkSession.createDataFrame([], VISIT_DDL), f"{root}/visits", -1)
+    return _start(transactions, add, root, trigger)
+
+
+def _visits(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(f"{VISIT_DDL}, batch INT, part INT").parquet(f"{root}/visits")
+
+
+def shop_visits(spark: SparkSession, root: str) -> DataFrame:
+    """All visits known so far."""
+    return _states(_visits(spark, root), VISIT_COLUMNS)

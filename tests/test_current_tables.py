@@ -1,10 +1,14 @@
 """Tables kept by streams equal one pass over all rows, however these are cut into batches."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.plans import streams as ST
-from tablecraft.streaming.current import create_current_listings, current_listings, start_listing_merge
+from tablecraft.streaming.current import (
+    create_current_listings, current_listings, shop_visits, start_listing_merge, start_shop_visits,
+)
 from tablecraft.streaming.ingest import run_until_caught_up
 from tests.oracle import assert_same, duckdb_views
 
@@ -38,3 +42,25 @@ def test_changes_out_of_order(spark, tmp_path):
 def test_hourly_sales(spark, data_root, folder, waves):
     data = f"{data_root}/{folder}"
     assert_same(ST.stream_hourly_sales(spark, data, waves), duckdb_views(data), ST.STREAM_HOURLY_SALES_SQL)
+
+
+@pytest.mark.parametrize("folder, waves", [("sf0.01", 2), ("odd", 3)])
+def test_shop_visits(spark, data_root, folder, waves):
+    data = f"{data_root}/{folder}"
+    assert_same(ST.stream_shop_visits(spark, data, waves), duckdb_views(data), ST.STREAM_SHOP_VISITS_SQL)
+
+
+def test_late_transactions_join_visits(spark, tmp_path):
+    at = lambda minutes, seconds=0: dt.datetime(2024, 1, 31, 23) + dt.timedelta(minutes=minutes, seconds=seconds)
+    schema = "user_id long, ts timestamp_ntz, quantity int, price decimal(10,2)"
+    # An empty batch, two visits apart, one that a pause of just over 30 minutes ends, and the late one between.
+    steps = [([], set()), ([(1, at(0)), (1, at(60)), (2, at(5))], {(1, 0, 0, 1), (1, 60, 60, 1), (2, 5, 5, 1)}),
+             ([(1, at(90, 1)), (2, at(5))], {(1, 0, 0, 1), (1, 60, 60, 1), (1, 90, 90, 1), (2, 5, 5, 2)}),
+             ([(1, at(30))], {(1, 0, 60, 3), (1, 90, 90, 1), (2, 5, 5, 2)})]
+    minute = lambda ts: int((ts - at(0)).total_seconds() // 60)
+    for rows, expected in steps:
+        spark.createDataFrame([(*r, 1, None) for r in rows], schema).write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "landing"))
+        run_until_caught_up(lambda trigger: start_shop_visits(stream, str(tmp_path / "table"), trigger))
+        found = shop_visits(spark, str(tmp_path / "table")).collect()
+        assert {(r.user_id, minute(r.visit_start), minute(r.visit_end), r.transactions) for r in found} == expected and len(found) == len(expected)
