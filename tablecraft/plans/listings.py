@@ -9,7 +9,7 @@ the tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.bands import availability_status, price_band
@@ -23,7 +23,7 @@ from tablecraft.operators.timeseries import (
 )
 from tablecraft.sources.sinks import write_csv
 from tablecraft.sources.tables import listings_raw
-from tablecraft.session import run_dir
+from tablecraft.session import run_dir, stored
 
 ROOM_TYPE_COLUMNS = {
     "Entire home/apt": "entire_home_apt", "Private room": "private_room",
@@ -605,6 +605,44 @@ WHERE rn = 1 OR {' OR '.join(f'p_{c} IS DISTINCT FROM {c}' for c in HISTORY_VALU
 """
 
 
+def listings_version_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each version of a listing's values stood before the next one arrived.
+
+    Rows are ordered by arrival, then price, then the other values, NULL last. A row that
+    repeats the one before it starts no version. Versions are numbered within each arrival
+    day, with what earlier days carry over, so no task holds all rows of one listing.
+    """
+    ordered = ("price", *[c for c in HISTORY_VALUE_COLUMNS if c != "price"])
+    # Missing values sort first in Spark's structs; the flag before each value puts them last.
+    values = F.struct(*[c for name in ordered for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    rows = stored(listings_raw(spark, data_dir).select("id", "arrived_at", values.alias("listed")), "version_durations")
+    day = F.datediff(F.col("arrived_at").cast("date"), F.lit("1970-01-01").cast("date"))
+    found = previous_values(rows, "id", ["arrived_at", "listed"], day, ["listed"])
+    starts = stored(found.where(~F.col("has_previous") | ~F.col("previous_listed").eqNullSafe(F.col("listed")))
+                    .select("id", "arrived_at", "listed", day.alias("day")), "version_durations")
+
+    days = Window.partitionBy("id").orderBy("day")
+    before = F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    carried = starts.groupBy("id", "day").agg(F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("first")).select(
+        "id", "day", F.coalesce(before, F.lit(0)).alias("before"), F.lead("first").over(days).alias("next_day"))
+    inside = Window.partitionBy("id", "day").orderBy("arrived_at", "listed")
+    return starts.join(carried, ["id", "day"]).select(
+        "id", (F.col("before") + F.row_number().over(inside)).alias("version_no"), "arrived_at",
+        F.coalesce(F.lead("arrived_at").over(inside), "next_day").alias("next_arrived_at")) \
+        .withColumn("days_stood", F.expr("extract(DAY FROM next_arrived_at - arrived_at)").cast("bigint"))
+
+
+LISTINGS_VERSION_DURATIONS_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER w AS rn, {', '.join(f'lag({c}) OVER w AS p_{c}' for c in HISTORY_VALUE_COLUMNS)}
+  FROM listings_raw WINDOW w AS (PARTITION BY id ORDER BY arrived_at, price NULLS LAST,
+    {', '.join(f'{c} NULLS LAST' for c in HISTORY_VALUE_COLUMNS if c != 'price')})),
+v AS (SELECT id, row_number() OVER s AS version_no, arrived_at, lead(arrived_at) OVER s AS next_arrived_at FROM o
+  WHERE rn = 1 OR {' OR '.join(f'p_{c} IS DISTINCT FROM {c}' for c in HISTORY_VALUE_COLUMNS)}
+  WINDOW s AS (PARTITION BY id ORDER BY rn))
+SELECT *, CAST(floor(epoch(next_arrived_at - arrived_at) / 86400) AS BIGINT) AS days_stood FROM v
+"""
+
+
 COMPARED_FIGURES = ("price", "minimum_nights", "number_of_reviews", "reviews_per_month",
                     "calculated_host_listings_count", "availability_365")
 

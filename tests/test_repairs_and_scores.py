@@ -1,4 +1,4 @@
-"""Borough repair, the market after every commit, customer scores and old receipts."""
+"""Borough repair, versions of listings, the market after every commit, customer scores and old receipts."""
 
 import datetime as dt
 
@@ -9,6 +9,7 @@ from tablecraft.operators.history import group_history, with_record_of_day
 from tablecraft.operators.scores import add_scores
 from tablecraft.plans import bookstore as B
 from tablecraft.plans import history as H
+from tablecraft.plans import listings as L
 from tablecraft.plans import listings_quality as Q
 from tests.oracle import assert_same, duckdb_views
 
@@ -16,6 +17,7 @@ from tests.oracle import assert_same, duckdb_views
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [(H.borough_market_history, H.BOROUGH_MARKET_HISTORY_SQL),
                                       (Q.listings_borough_repair, Q.LISTINGS_BOROUGH_REPAIR_SQL),
+                                      (L.listings_version_durations, L.LISTINGS_VERSION_DURATIONS_SQL),
                                       (B.customer_value_scores, B.CUSTOMER_VALUE_SCORES_SQL),
                                       (B.purchase_customer_details, B.PURCHASE_CUSTOMER_DETAILS_SQL)])
 def test_matches_sql(spark, data_root, folder, job, sql):
