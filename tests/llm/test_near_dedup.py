@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tablecraft.operators.components import connected_components
-from tablecraft.llm.near_dedup import link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
+from tablecraft.llm.near_dedup import SLOT_SHIFT, frequent_shingles, link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
 from tablecraft.llm.queries import similar_documents
 
 
@@ -104,3 +104,14 @@ def test_words_of_any_length_and_place():
     assert [s.tolist() for s in together] == [shingles(t).tolist() for t in texts]
     assert [s.tolist() for s in shingle_sets(pa.array(texts).slice(5, 60))] == [s.tolist() for s in together[5:65]]
     assert len({s[0] for s in together if len(s) == 1}) == 73 and len(together[73]) == 6
+
+
+def test_frequent_shingles_are_counted_in_all_documents(spark):
+    # Made-up texts of one shingle each: of 40,000 documents, six or five share one.
+    texts = [f"shared by six {i} documents" for i in range(100)] * 6 + [f"shared by five {i} documents" for i in range(100)] * 5
+    texts += [f"only once here {i} x" for i in range(40_000 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_id long, _text string").repartition(7)
+    frequent = frequent_shingles(docs)
+    assert all(frequent[shingles(t)[0] >> SLOT_SHIFT] for t in texts[:100])
+    assert not any(frequent[shingles(t)[0] >> SLOT_SHIFT] for t in texts[600:700])
+    assert frequent.sum() == 100
