@@ -14,7 +14,7 @@ from tablecraft.llm.common import release_shared
 from tablecraft.llm.exact_dedup import mark_copies
 from tablecraft.llm.language_id import identify_languages, learn_dictionaries
 from tablecraft.llm.near_dedup import link_similar
-from tablecraft.llm.packing import pack_pieces, token_pieces
+from tablecraft.llm.packing import pack_pieces, plain_ids, token_pieces
 from tablecraft.llm.queries import SEQUENCE_TOKENS, tokenizer_path
 from tablecraft.llm.secrets import learn_network, scan_secrets
 from tablecraft.session import stored
@@ -64,10 +64,10 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     ``ids`` holds packed little-endian unsigned 32-bit integers. A sequence is the ids of its
     pieces in order of offset.
     """
-    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS, compress=True)
     pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "corpus/pieces")
     places = pack_pieces(pieces.select("_row", "length"), SEQUENCE_TOKENS).drop("length")
-    return pieces.join(places, "_row").drop("_row")
+    return plain_ids(pieces.join(places, "_row").drop("_row"))
 
 
 STAGES = [
