@@ -20,6 +20,8 @@ EARTH_METRES = 6_371_000
 # The first search reaches this many metres, each further one this many times as far.
 FIRST_REACH, GROWTH = 100, 4
 AXES = ("x", "y", "z")
+# Cubes along each side of the cells through which close cubes find each other.
+CELL_CUBES = 16
 
 
 def valid_position(latitude: Column, longitude: Column) -> Column:
@@ -108,6 +110,12 @@ def nearest_rows(points: DataFrame, k: int, id_col: str, group: str, value: str)
             .select(*points.columns, near.alias("near")))
 
 
+def cells_within(distance: int) -> Column:
+    """The cells, ``CELL_CUBES`` cubes wide, that hold the cubes up to ``distance`` cubes away."""
+    ends = [[F.floor((F.col(f"c{c}") + step) / CELL_CUBES).alias(f"g{c}") for step in (-distance, distance)] for c in AXES]
+    return F.array_distinct(F.array(*(F.struct(*corner) for corner in product(*ends))))
+
+
 def neighbour_groups(points: DataFrame, metres: float, owner: str, id_col: str) -> DataFrame:
     """Groups of an owner's items that chains of neighbours connect.
 
@@ -116,28 +124,44 @@ def neighbour_groups(points: DataFrame, metres: float, owner: str, id_col: str)
     group_id (the smallest item in the group) and group_size.
 
     All positions in a cube with a diagonal of ``metres`` are neighbours, so cubes are linked
-    instead of items: a crowded address is one cube. Positions are compared only between
-    cubes that are close, and each pair of cubes gives one link at most.
+    instead of items: a crowded address is one cube. Cubes find each other through larger
+    cells, of which most cubes reach only one or two. One position of each cube is compared
+    first; the others are only read for close cubes that this leaves undecided.
     """
+    def name(owner: str, prefix: str = "") -> Column:
+        return F.concat_ws(" ", F.coalesce(F.col(owner).cast("string"), F.lit("-")), *(f"{prefix}c{c}" for c in AXES))
+
+    place = in_space(F.col("latitude"), F.col("longitude"))
     side = metres / math.sqrt(3) * (1 - 1e-9)
-    spots = (points.select(owner, id_col, *in_space(F.col("latitude"), F.col("longitude")))
-             .select("*", *_cube(side)).withColumn("cube", F.concat_ws(" ", F.coalesce(F.col(owner).cast("string"), F.lit("-")), "cx", "cy", "cz")))
-    spots = stored(spots.distinct(), "nearby")
-    places = spots.select(owner, "cube", *AXES, "cx", "cy", "cz").distinct()
-    # Half of the cubes around; the other half finds the pair from its own side.
-    around = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    steps = F.array(*(F.struct(*(F.lit(s).alias(f"s{c}") for c, s in zip(AXES, step))) for step in around))
-    here = places.select(F.col("cube").alias("cube_a"), F.col(owner).alias("_owner"), *AXES, "cx", "cy", "cz", F.inline(steps))
-    here = here.select("cube_a", *AXES, F.concat_ws(" ", F.coalesce(F.col("_owner").cast("string"), F.lit("-")),
-                                                    *(F.col(f"c{c}") + F.col(f"s{c}") for c in AXES)).alias("cube_b"))
-    there = places.select(F.col("cube").alias("cube_b"), *(F.col(c).alias(f"o{c}") for c in AXES))
-    close = here.join(there, "cube_b").where(surface_metres(squared_chord("", "o")) <= metres).select("cube_a", "cube_b").distinct()
+    spots = points.select(owner, id_col, "latitude", "longitude", *place).select("*", *_cube(side)).withColumn("cube", name(owner))
+    spot = F.struct("latitude", "longitude")
+    cubes = stored(spots.groupBy(owner, *(f"c{c}" for c in AXES)).agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
+                   .select(F.col(owner).alias("owner"), *(f"c{c}" for c in AXES), "first.*", (F.col("first") != F.col("last")).alias("several")),
+                   "nearby").select("*", *place).drop("latitude", "longitude")
+    here = cubes.select("*", F.inline(cells_within(2)))
+    there = cubes.select("*", *(F.floor(F.col(f"c{c}") / CELL_CUBES).alias(f"g{c}") for c in AXES))
+    there = there.toDF(*(f"o{c}" for c in there.columns))
+    same_cell = [F.col("owner").eqNullSafe(F.col("oowner")), *(F.col(f"g{c}") == F.col(f"og{c}") for c in AXES)]
+    # Of two cubes, one finds the other.
+    ahead = F.struct(*(f"c{c}" for c in AXES)) < F.struct(*(f"oc{c}" for c in AXES))
+    around = [F.abs(F.col(f"c{c}") - F.col(f"oc{c}")) <= 2 for c in AXES]
+    linked = surface_metres(squared_chord("", "o")) <= metres
+    pairs = here.join(there, [*same_cell, ahead, *around]).withColumn("linked", linked)
+    pairs = stored(pairs.where("linked or several or oseveral")
+                   .select(name("owner").alias("cube_a"), name("oowner", "o").alias("cube_b"), "linked"), "nearby")
+    unsure = stored(pairs.where("not linked").select("cube_a", "cube_b"), "nearby")
+    asked = unsure.select(F.col("cube_a").alias("cube")).union(unsure.select("cube_b"))
+    places = spots.select("cube", *AXES).join(asked, "cube", "left_semi").distinct()
+    sure = (unsure.join(places.withColumnRenamed("cube", "cube_a"), "cube_a")
+            .join(places.toDF("cube_b", *(f"o{c}" for c in AXES)), "cube_b").where(linked).select("cube_a", "cube_b").distinct())
     # An item with several positions ties their cubes together.
-    items = spots.select(owner, id_col, "cube").distinct()
-    first = items.groupBy(owner, id_col).agg(F.min("cube").alias("cube_a"))
-    own = (items.join(first, items[owner].eqNullSafe(first[owner]) & items[id_col].eqNullSafe(first[id_col]))
-           .where("cube != cube_a").select("cube_a", F.col("cube").alias("cube_b")))
-    parts = connected_components(close.union(own)).withColumnRenamed("node", "cube_a")
+    first = stored(spots.groupBy(owner, id_col).agg(F.min("cube").alias("cube_a"), F.max("cube").alias("last"))
+                   .select(owner, id_col, "cube_a", (F.col("cube_a") != F.col("last")).alias("spread")), "nearby")
+    spread = stored(first.where("spread").select(F.col(owner).alias("_owner"), F.col(id_col).alias("_id"), "cube_a"), "nearby")
+    own = (spots.join(spread, F.col(owner).eqNullSafe(F.col("_owner")) & F.col(id_col).eqNullSafe(F.col("_id")))
+           .where("cube != cube_a").select("cube_a", F.col("cube").alias("cube_b")).distinct())
+    links = pairs.where("linked").select("cube_a", "cube_b").union(sure).union(own)
+    parts = connected_components(links).withColumnRenamed("node", "cube_a")
     grouped = (first.join(parts, "cube_a", "left")
                .select(owner, id_col, F.coalesce("component", "cube_a").alias("component")))
     sizes = grouped.groupBy("component").agg(F.min(id_col).alias("group_id"), F.count("*").alias("group_size"))

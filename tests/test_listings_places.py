@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators.nearby import nearest_rows, neighbour_groups
+from tablecraft.operators.nearby import cells_within, nearest_rows, neighbour_groups
 from tablecraft.plans.listings_places import host_location_groups, listings_nearest_prices
 
 
@@ -105,3 +105,18 @@ def test_long_chains_and_crowded_addresses(spark):
     points = spark.createDataFrame(rows, "host_id long, id long, latitude double, longitude double")
     found = neighbour_groups(points.union(points), 50, "host_id", "id").groupBy("host_id", "group_id", "group_size").agg(F.count("*")).collect()
     assert {tuple(r) for r in found} == {(1, 7, 62, 62), (2, 0, 3000, 3000), (2, 5000, 1, 1)}
+
+
+def test_most_cubes_search_few_cells(spark):
+    cubes = spark.range(32 ** 3).select(*(F.floor(F.col("id") / 32 ** i % 32 - 16).alias(f"c{c}") for i, c in enumerate("xyz")))
+    assert cubes.agg(F.avg(F.size(cells_within(2))), F.max(F.size(cells_within(2)))).first() == (1.25 ** 3, 8)
+
+
+def test_cubes_with_several_positions(spark):
+    # Made-up positions: many owners with dense clusters, in which single positions decide.
+    rng = np.random.default_rng(3)
+    rows = [(int(o) if o else None, int(i), 40 + float(a) / 1e6, 5 + float(b) / 1e6)
+            for i, (o, a, b) in enumerate(zip(rng.integers(0, 12, 900), rng.integers(0, 4000, 900), rng.integers(0, 4000, 900)))]
+    points = spark.createDataFrame(rows, "host_id long, id long, latitude double, longitude double")
+    found = {(r.host_id, r.id): (r.group_id, r.group_size) for r in neighbour_groups(points, 50, "host_id", "id").collect()}
+    assert found == all_groups(rows, 50)
