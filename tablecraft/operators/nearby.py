@@ -8,17 +8,29 @@ which turns a search by distance into a join on cube numbers.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators.components import connected_components
-from tablecraft.session import stored
+from tablecraft.session import ship_to_executors, stored
 
 EARTH_METRES = 6_371_000
 # The first search reaches this many metres, each further one this many times as far.
-FIRST_REACH, GROWTH = 100, 4
+FIRST_REACH, GROWTH = 24, 3
+# The last search covers the whole earth.
+REACHES = [FIRST_REACH * GROWTH ** i for i in range(13)]
+# A search deals places to cubes this many times as wide as it reaches. It is only begun in
+# cubes with this many rows for each one wanted, where most places find enough.
+WIDTH, ROWS_PER_WANTED = 4, 8
+# Distances that a task computes at once.
+PAIRS_AT_ONCE = 100_000
+# More than half of the way around the earth.
+MOST_METRES = 1 << 25
 AXES = ("x", "y", "z")
 # Cubes along each side of the cells through which close cubes find each other.
 CELL_CUBES = 16
@@ -56,55 +68,154 @@ def _group_key(group: str) -> Column:
     return F.when(F.col(group).isNull(), "").otherwise(F.concat(F.lit("="), F.col(group).cast("string")))
 
 
+class _Search:
+    """The nearest rows of the places in one cube, from rows that come piece by piece."""
+
+    def __init__(self, wanted: int, reach: float) -> None:
+        self.wanted, self.reach = wanted, reach
+        self.places, self.spots = np.zeros(0, np.int64), np.zeros((3, 0))
+        self.found: list[tuple] = []
+
+    def ask(self, places: np.ndarray, spots: np.ndarray) -> None:
+        self.places, self.spots = np.r_[self.places, places], np.c_[self.spots, spots]
+
+    def offer(self, ids: np.ndarray, spots: np.ndarray, values: pa.Array) -> None:
+        order = np.argsort(ids, kind="stable")
+        ids, spots, rows = ids[order], spots[:, order], len(ids)
+        step, found = max(1, PAIRS_AT_ONCE // rows), []
+        for at in range(0, len(self.places), step):
+            squared = sum((a[at:at + step, None] - b) ** 2 for a, b in zip(self.spots, spots))
+            near = np.flatnonzero(squared <= self.reach * self.reach)
+            half = np.sqrt(squared.ravel()[near]) / (2 * EARTH_METRES)
+            metres = np.floor(2 * EARTH_METRES * np.arcsin(np.minimum(1, half)) + 0.5).astype(np.int64)
+            # One number sorts by place, metres and identifier.
+            place, row = np.divmod(near, rows)
+            keys = np.sort((place * MOST_METRES + metres) * rows + row)
+            counts = np.bincount(place, minlength=1)
+            keys = keys[np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts) < self.wanted]
+            far, row = np.divmod(keys, rows)
+            found.append((far // MOST_METRES + at, far % MOST_METRES, row))
+        place, metres, row = map(np.concatenate, zip(*found))
+        more = place, metres, ids[row], values.take(pa.array(order[row]))
+        if self.found:
+            *numbers, values = zip(self.found[0], more)
+            more = self._first(*map(np.concatenate, numbers), pa.concat_arrays(values))
+        self.found = [more]
+
+    def _first(self, place: np.ndarray, metres: np.ndarray, ids: np.ndarray, values: pa.Array) -> tuple:
+        order = np.lexsort((ids, metres, place))
+        sorted_places = place[order]
+        order = order[np.arange(len(order)) - np.searchsorted(sorted_places, sorted_places) < self.wanted]
+        return place[order], metres[order], ids[order], values.take(pa.array(order))
+
+    def answer(self, everywhere: bool) -> pa.RecordBatch | None:
+        """What was found, and whether that is complete: no unseen row can be as near."""
+        if not self.found:
+            return None
+        place, metres, ids, values = self.found[0]
+        ends = np.searchsorted(place, np.arange(len(self.places) + 1))
+        complete = np.diff(ends) == self.wanted
+        complete[complete] = metres[ends[1:][complete] - 1] < self.reach
+        near = pa.StructArray.from_arrays([pa.array(metres), pa.array(ids), values], ["metres", "id", "value"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.places), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), near), pa.array(complete | everywhere)],
+            names=["place", "near", "complete"])
+
+
+def _search_cubes(wanted: int, reach: float, everywhere: bool):
+    """Search cube by cube. Rows come sorted by cube, in each the places that ask before the others."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, now = None, _Search(wanted, reach)
+        for batch in batches:
+            cubes, offered, ids, *spots = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            spots, answers = np.stack(spots), []
+            edges = np.flatnonzero(np.r_[True, cubes[1:] != cubes[:-1], True]) if len(cubes) else []
+            for start, end in zip(edges[:-1], edges[1:]):
+                if cubes[start] != current:
+                    answers.append(now.answer(everywhere))
+                    current, now = cubes[start], _Search(wanted, reach)
+                middle = end - int(np.count_nonzero(offered[start:end]))
+                if start < middle:
+                    now.ask(ids[start:middle], spots[:, start:middle])
+                if middle < end and len(now.places):
+                    now.offer(ids[middle:end], spots[:, middle:end], batch.column(6).slice(middle, end - middle))
+            answers = [a for a in answers if a]
+            if answers:
+                yield from pa.Table.from_batches(answers).combine_chunks().to_batches()
+        if rest := now.answer(everywhere):
+            yield rest
+
+    return search
+
+
+def _first_searches(places: DataFrame, others: DataFrame, enough: int) -> DataFrame:
+    """Add ``turn``: the first of the searches in whose cube a place has ``enough`` rows, or the last."""
+    corner = [f"c{c}" for c in AXES]
+    smallest = others.groupBy("_group", *_cube(WIDTH * FIRST_REACH)).agg(F.count("*").alias("n"))
+    smallest = stored(smallest, "nearby")
+    around = [F.floor(F.col(c) / F.pow(F.lit(GROWTH), "turn")).alias(f"{c}_") for c in corner]
+    wider = smallest.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(REACHES) - 2))).alias("turn")).select("*", *around)
+    keys = ["_group", "turn", *(f"{c}_" for c in corner)]
+    crowded = wider.groupBy(keys).agg(F.sum("n").alias("_rows")).where(F.col("_rows") >= enough)
+    turns = wider.join(crowded, keys).groupBy("_group", *corner).agg(F.min("turn").alias("turn"))
+    return (places.select("*", *_cube(WIDTH * FIRST_REACH)).join(turns, ["_group", *corner], "left")
+            .withColumn("turn", F.coalesce("turn", F.lit(len(REACHES) - 1))))
+
+
 def nearest_rows(points: DataFrame, k: int, id_col: str, group: str, value: str) -> DataFrame:
     """Each row's ``k`` nearest other rows of the same ``group``.
 
-    ``points`` has a unique ``id_col``, valid latitude and longitude, and a ``value`` that is
-    handed on. Adds ``near``, an array of (metres, id, value) from the nearest on; distances
-    are rounded to whole metres and equal ones take the smaller identifier first.
+    ``points`` has a unique ``id_col`` of whole numbers, valid latitude and longitude, and a
+    ``value`` that is handed on. Adds ``near``, an array of (metres, id, value) from the nearest
+    on; distances are rounded to whole metres and equal ones take the smaller identifier first.
 
     Rows at one spot share a search, and of them only the first ``k + 1`` can be anyone's
-    neighbour, so a crowded spot costs no more than others. A search that finds fewer than
-    ``k + 1`` rows within its reach is repeated farther out; one that finds them is complete,
-    because all unseen rows are farther away.
+    neighbour, so a crowded spot costs no more than others. How far a search reaches follows
+    from how crowded its surroundings are: it starts in the smallest cubes, and places whose
+    cube holds too few rows wait for larger ones. A search that finds fewer than ``k + 1`` rows
+    within its reach is repeated farther out; one that finds them is complete, because all
+    unseen rows are farther away.
     """
-    spot = ["_group", "latitude", "longitude"]
+    spark = points.sparkSession
+    ship_to_executors(spark)
+    spot, corner = ["_group", "latitude", "longitude"], [f"c{c}" for c in AXES]
+    space = in_space(F.col("latitude"), F.col("longitude"))
     rows = points.withColumn("_group", _group_key(group))
-    places = stored(rows.select(spot).distinct().withColumn("place", F.monotonically_increasing_id())
-                    .select("*", *in_space(F.col("latitude"), F.col("longitude"))), "nearby")
+    places = stored(rows.select(spot).distinct().withColumn("place", F.monotonically_increasing_id()).select("*", *space), "nearby")
     first = Window.partitionBy(spot).orderBy(id_col)
     others = stored(rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1)
-                    .select("_group", F.col(id_col).alias("id"), F.col(value).alias("value"),
-                            *(c.alias(f"o{axis}") for axis, c in zip(AXES, in_space(F.col("latitude"), F.col("longitude"))))),
-                    "nearby")
-    nearest = Window.partitionBy("place").orderBy("metres", "id")
-    left, reach, finished = places, FIRST_REACH, []
-    while True:
-        side = 2 * reach
-        # A ball of that reach lies in at most two cubes along each axis.
-        low, high = _cube(side, -reach), _cube(side, reach)
-        cubes = F.array_distinct(F.array(*(F.struct(*(ends[i].alias(f"c{c}") for i, (c, ends) in enumerate(zip(AXES, corner))))
-                                           for corner in product(*[(low, high)] * 3))))
-        asking = left.select("place", "_group", *AXES, F.inline(cubes))
-        there = others.select("*", *(F.floor(F.col(f"o{c}") / side).alias(f"c{c}") for c in AXES))
-        pairs = (asking.join(there, ["_group", *(f"c{c}" for c in AXES)])
-                 .where(squared_chord("", "o") <= reach * reach)
-                 .select("place", F.round(surface_metres(squared_chord("", "o"))).cast("long").alias("metres"), "id", "value"))
-        found = (pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1)
-                 .groupBy("place").agg(F.array_sort(F.collect_list(F.struct("metres", "id", "value"))).alias("near")))
-        found = stored(found, "nearby")
-        if reach > 2 * EARTH_METRES:
-            finished.append(found)
-            break
-        complete = found.where((F.size("near") == k + 1) & (F.element_at("near", -1)["metres"] < reach))
-        finished.append(complete)
-        left = stored(left.join(complete, "place", "left_anti"), "nearby")
-        if left.isEmpty():
-            break
-        reach *= GROWTH
+                    .select("_group", F.col(id_col).cast("long").alias("id"), F.col(value).alias("value"), *space), "nearby")
+    kind = others.schema["value"].dataType.simpleString()
+    # One number for a cube and group: 64 bits keep those of neighbouring cubes apart.
+    cube = F.xxhash64("_group", *corner).alias("cube")
+    left = stored(_first_searches(places, others, ROWS_PER_WANTED * (k + 1)).select("place", "_group", *AXES, "turn"), "nearby")
+    turns, finished = {r.turn for r in left.select("turn").distinct().collect()}, []
+    for turn, reach in enumerate(REACHES):
+        if turn not in turns:
+            continue
+        side, everywhere = WIDTH * reach, turn == len(REACHES) - 1
+        here = left.where(F.col("turn") == turn).select("*", *_cube(side)).select(cube, "place", *AXES)
+        asked = stored(here.select("cube").distinct(), "nearby")
+        # A row is offered to every cube within reach of it: at most two along each axis.
+        ends = zip(_cube(side, -reach), _cube(side, reach))
+        cubes = F.array_distinct(F.array(*(F.struct(*at) for at in product(*ends))))
+        offered = others.select("*", F.inline(cubes)).select(cube, "id", *AXES, "value").join(asked, "cube", "left_semi")
+        both = (here.select("cube", F.lit(False).alias("offered"), "place", *AXES, F.lit(None).cast(kind).alias("value"))
+                .union(offered.select("cube", F.lit(True), "id", *AXES, "value")))
+        found = stored(both.repartition("cube").sortWithinPartitions("cube", "offered").mapInArrow(
+            _search_cubes(k + 1, reach, everywhere),
+            f"place long, near array<struct<metres:bigint,id:bigint,value:{kind}>>, complete boolean"), "nearby")
+        finished.append(found.where("complete").select("place", "near"))
+        again = found.where("not complete").select("place")
+        if not again.isEmpty():
+            turns.add(turn + 1)
+            later = left.where(F.col("turn") == turn).join(again, "place", "left_semi").withColumn("turn", F.lit(turn + 1))
+            left = stored(left.where(F.col("turn") > turn).union(later), "nearby")
+    if not finished:
+        return points.withColumn("near", F.lit(None).cast(f"array<struct<metres:bigint,id:bigint,value:{kind}>>"))
     searched = finished[0]
     for more in finished[1:]:
-        searched = searched.unionByName(more)
+        searched = searched.union(more)
     near = F.slice(F.filter("near", lambda n: n["id"] != F.col(id_col)), 1, k)
     return (rows.join(places.select(*spot, "place"), spot).join(searched, "place")
             .select(*points.columns, near.alias("near")))

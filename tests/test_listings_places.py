@@ -3,10 +3,11 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators.nearby import cells_within, nearest_rows, neighbour_groups
+from tablecraft.operators.nearby import REACHES, _first_searches, _Search, cells_within, nearest_rows, neighbour_groups
 from tablecraft.plans.listings_places import host_location_groups, listings_nearest_prices
 
 
@@ -67,6 +68,28 @@ def test_crowds_meridian_and_poles(spark):
     assert nearest_rows(points.where("false"), 4, "id", "kind", "price").count() == 0
 
 
+def test_searches_start_as_near_as_places_are_dense(spark):
+    # Made-up places: 100 close together, 100 over some hundred metres, and a lonely one.
+    rows = [("a", i, 6_371_000.0, 50 + i % 10, 50.0 + i // 10) for i in range(100)]
+    rows += [("a", i, 6_371_000.0, 1e6 + i % 10 * 60, 1e6 + i // 10 * 60.0) for i in range(100, 200)] + [("b", 200, 6_371_000.0, 50.0, 50.0)]
+    places = spark.createDataFrame([(g, i, x, float(y), z) for g, i, x, y, z in rows], "_group string, place long, x double, y double, z double")
+    turns = {r.place: r.turn for r in _first_searches(places, places, 20).collect()}
+    assert {turns[i] for i in range(100)} == {0} and turns[200] == len(REACHES) - 1
+    assert all(1 <= turns[i] <= 4 for i in range(100, 200))
+
+
+def test_rows_in_pieces_give_the_same_neighbours():
+    rng = np.random.default_rng(4)
+    spots, ids, found = np.floor(rng.uniform(0, 90, (3, 700))), rng.permutation(700), []
+    for pieces in (1, 2, 9):
+        search = _Search(11, 24)
+        search.ask(np.arange(700), spots)
+        for part in np.array_split(np.arange(700), pieces):
+            search.offer(ids[part], spots[:, part], pa.array(ids[part] * 2))
+        found.append(search.answer(False).to_pylist())
+    assert found[0] == found[1] == found[2] and any(r["complete"] for r in found[0])
+
+
 def all_groups(rows, limit):
     """Rows are (owner, item, latitude, longitude); joins items pair by pair."""
     parent = {(r[0], r[1]): (r[0], r[1]) for r in rows}
