@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tablecraft.operators.components import connected_components
-from tablecraft.llm.near_dedup import SLOT_SHIFT, frequent_shingles, link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
+from tablecraft.llm.near_dedup import SLOT_SHIFT, _group, frequent_shingles, link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
 from tablecraft.llm.queries import similar_documents
 
 
@@ -86,6 +86,14 @@ def test_similar_sets_share_a_signature(size):
         assert not may_be_similar(sketch(a), sketch(other), len(a) + len(other))
 
 
+def test_nodes_are_listed_once_for_each_first_node():
+    # Three signatures have node 5 first; the last one joins it with node 9 only.
+    signed = np.array([(1, 5), (1, 6), (1, 7), (2, 5), (2, 6), (2, 8), (3, 5), (3, 9), (4, 6)]).T
+    batches = _group(iter([pa.RecordBatch.from_arrays([pa.array(c) for c in signed], names=["signature", "node"])]))
+    rows = {tuple(r.values()) for b in batches for r in b.to_pylist()}
+    assert rows == {(5, n, True) for n in (5, 6, 7, 8)} | {(5, 5, False), (5, 9, False)}
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(path, "a long, b long")).collect()))
