@@ -1,12 +1,14 @@
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from tablecraft.operators.components import connected_components
-from tablecraft.llm.near_dedup import SLOT_SHIFT, _group, frequent_shingles, link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
+from tablecraft.llm.near_dedup import SLOT_SHIFT, _group, _sets, _slot_counts, frequent_shingles, link_similar, marked, may_be_similar, shingle_sets, shingles, signatures, sketch
 from tablecraft.llm.queries import similar_documents
 
 
@@ -123,3 +125,29 @@ def test_frequent_shingles_are_counted_in_all_documents(spark):
     assert all(frequent[shingles(t)[0] >> SLOT_SHIFT] for t in texts[:100])
     assert not any(frequent[shingles(t)[0] >> SLOT_SHIFT] for t in texts[600:700])
     assert frequent.sum() == 100
+
+
+def test_counts_of_one_task_run_over_without_loss():
+    texts = pa.array(["one line that very many documents share"] * 70_000 + ["and five words more here"])
+    total = Counter()
+    for part in _slot_counts(iter([pa.record_batch([texts], ["_text"])])):
+        data = zstandard.decompress(part["counts"][0].as_py())
+        counts = np.frombuffer(data, f"u{len(data) // (1 << 16)}")
+        for slot in np.flatnonzero(counts).tolist():
+            total[part["block"][0].as_py() << 16 | slot] += int(counts[slot])
+    want = Counter({int(s >> SLOT_SHIFT): 70_000 for s in shingles(texts[0].as_py())})
+    want[int(shingles(texts[-1].as_py())[0] >> SLOT_SHIFT)] += 1
+    assert total == want
+
+
+def test_hashing_takes_little_memory():
+    rng = np.random.default_rng(6)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 10_000, 600))) for _ in range(2000)])
+    rows = pa.record_batch([texts, pa.array(range(2000))], ["_text", "_id"])
+    for step, megabytes in ((_slot_counts, 50), (_sets, 15)):
+        tracemalloc.start()
+        for _ in step(iter([rows])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < megabytes << 20
