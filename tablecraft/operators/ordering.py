listings_version_durations: shuffle listing values once

Symptom: finding how long each version of a listing stood shuffled many times the size of its table, mostly the same listing values over and over.
Evidence: over 1.57 million listing rows (0.05 GB) it wrote and read 940 MB of shuffle data. The values were shuffled for the last row of each day, again to find the day before, again for the rows themselves, and again to number the versions.
Fix: previous_values hands on the last row of a block only if a later block of the same key exists, and sends it straight there; the rows are shuffled once for both uses. Versions are numbered by arrival time alone, as those that arrive together differ in nothing else that is returned.
Effect: at 1 GB of input CPU 1150 -> 680 s, shuffle 9.56 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.48 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 4168 -> 2291 s, shuffle 57.91 -> 18.73 GB, spill 9.08 -> 0.00 GB, read 16.13 -> 9.13 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 747 -> 713 s, shuffle 9.51 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 1.47 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -52,21 +52,21 @@ def previous_values(df: DataFrame, key: str, order: Sequence[str], block: Column
 
     ``block`` maps each row to a block number that never decreases along ``order`` (for
     example an id or a time divided by a block size). Inside a block the previous row comes
-    from ``lag``; the first row of a block takes the last row of the key's previous block,
-    found by a partial aggregate (one row per key and block) and a window over blocks. So
-    one key with a huge number of rows is spread over its blocks instead of one task.
+    from ``lag``; the first row of a block takes the last row of the key's previous block. So
+    one key with a huge number of rows is spread over its blocks instead of one task. Only
+    blocks that another one follows hand on their last row, which goes straight to that block.
+    Rows without a key or block are left out.
     """
-    blk = "__tc_blk"
-    data = df.withColumn(blk, block.cast("bigint"))
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)] + [F.col(v).alias(f"v{i}")
-                                                                        for i, v in enumerate(values)]
-    last = data.groupBy(key, blk).agg(F.max(F.struct(*fields)).alias("__tc_last"))
-    carried = last.select(key, blk, F.lag("__tc_last").over(Window.partitionBy(key).orderBy(blk)).alias("__tc_prev"))
+    blk, following, prev, first = "__tc_blk", "__tc_next", "__tc_prev", "__tc_first"
+    data = df.withColumn(blk, block.cast("bigint")).where(F.col(key).isNotNull() & F.col(blk).isNotNull())
+    followed = data.select(key, blk).distinct().withColumn(following, F.lead(blk).over(Window.partitionBy(key).orderBy(blk))) \
+        .where(F.col(following).isNotNull())
+    carried = data.join(followed, [key, blk]).groupBy(key, F.col(following).alias(blk)) \
+        .agg(F.max(F.struct(*dict.fromkeys([*order, *values]))).alias(prev))
     inside = Window.partitionBy(key, blk).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    first = F.row_number().over(inside) == 1
-    out = data.join(carried, [key, blk]).select(
-        "*",
-        *[F.when(first, F.col(f"__tc_prev.v{i}")).otherwise(F.lag(v).over(inside)).alias(f"{prefix}{v}")
-          for i, v in enumerate(values)],
-        F.when(first, F.col("__tc_prev").isNotNull()).otherwise(F.lit(True)).alias("has_previous"))
-    return out.drop(blk, "__tc_prev")
+    lagged = data.select("*", *[F.lag(v).over(inside).alias(f"{prefix}{v}") for v in values],
+                         (F.row_number().over(inside) == 1).alias(first))
+    return lagged.join(carried, [key, blk], "left").select(
+        *df.columns,
+        *[F.when(F.col(first), F.col(prev)[v]).otherwise(F.col(f"{prefix}{v}")).alias(f"{prefix}{v}") for v in values],
+        (~F.col(first) | F.col(prev).isNotNull()).alias("has_previous"))

@@ -619,13 +619,14 @@ def listings_version_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.datediff(F.col("arrived_at").cast("date"), F.lit("1970-01-01").cast("date"))
     found = previous_values(rows, "id", ["arrived_at", "listed"], day, ["listed"])
     starts = stored(found.where(~F.col("has_previous") | ~F.col("previous_listed").eqNullSafe(F.col("listed")))
-                    .select("id", "arrived_at", "listed", day.alias("day")), "version_durations")
+                    .select("id", "arrived_at", day.alias("day")), "version_durations")
 
     days = Window.partitionBy("id").orderBy("day")
     before = F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1))
     carried = starts.groupBy("id", "day").agg(F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("first")).select(
         "id", "day", F.coalesce(before, F.lit(0)).alias("before"), F.lead("first").over(days).alias("next_day"))
-    inside = Window.partitionBy("id", "day").orderBy("arrived_at", "listed")
+    # Versions that arrived at the same time differ in nothing that is returned but their number.
+    inside = Window.partitionBy("id", "day").orderBy("arrived_at")
     return starts.join(carried, ["id", "day"]).select(
         "id", (F.col("before") + F.row_number().over(inside)).alias("version_no"), "arrived_at",
         F.coalesce(F.lead("arrived_at").over(inside), "next_day").alias("next_arrived_at")) \

@@ -1,6 +1,11 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from tablecraft.operators.ordering import previous_values
 from tablecraft.plans import listings as L
+from tablecraft.sources.tables import LISTING_DDL
 from tests.oracle import assert_same, duckdb_views
 
 CASES = [
@@ -90,3 +95,32 @@ def test_price_changes_across_blocks(spark, tmp_path):
     out = previous_values(df, "id", ["arrived_at", "price", "source_file"], day, ["price"]).orderBy("arrived_at")
     got = [(r.previous_price, r.has_previous) for r in out.collect()]
     assert got == [(None, False)] + [(p, True) for p in prices[:-1]]
+
+
+def test_only_followed_blocks_hand_on_their_last_row(spark):
+    rows = [(1, 1, "a"), (1, 2, None), (1, 11, "b"), (1, 35, "b"), (2, 3, "c"), (3, 12, None), (3, 12, None), (None, 4, "d"), (4, None, "e")]
+    df = spark.createDataFrame(rows, "id bigint, at bigint, name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = previous_values(df, "id", ["at", "name"], F.floor(F.col("at") / 10), ["name"])
+        got = sorted(((r.id, r.at, r.has_previous, r.previous_name) for r in out.collect()), key=str)
+        plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == [(1, 1, False, None), (1, 11, True, None), (1, 2, True, "a"), (1, 35, True, "b"), (2, 3, False, None),
+                   (3, 12, False, None), (3, 12, True, None)]
+    # The rows themselves are shuffled once, for their order and for what blocks hand on.
+    assert "ReusedExchange" in plan
+
+
+def test_versions_that_arrive_together(spark, tmp_path):
+    day = lambda d, hour=0: dt.datetime(2020, 7, d, hour)
+    # Made-up rows: several values at one time, a day that begins with the values the day before ended with, and repeated rows.
+    steps = [(1, 10, day(1)), (1, None, day(1)), (1, 20, day(1)), (1, None, day(2, 5)), (1, 20, day(4)), (1, 20, day(4)), (2, 5, day(3))]
+    rows = spark.createDataFrame(steps, "id bigint, price int, arrived_at timestamp_ntz")
+    rest = [f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}" for c in LISTING_DDL.split(", ") if c.split()[0] not in ("id", "price")]
+    rows.selectExpr("*", *rest, "'f.csv' AS source_file").write.parquet(str(tmp_path / "listings_raw.parquet"))
+    found = sorted(map(tuple, L.listings_version_durations(spark, str(tmp_path)).collect()))
+    assert found == [(1, 1, day(1), day(1), 0), (1, 2, day(1), day(1), 0), (1, 3, day(1), day(4), 3), (1, 4, day(4), None, None),
+                     (2, 1, day(3), None, None)]
