listings_stream_merge: merge and write listings with one shuffle

Symptom: every batch of changes shuffled the parts of the listings table that it touches twice, so the query shuffled many times the size of its tables.
Evidence: over 0.06 GB it wrote and read 510 MB of shuffle data, in six shuffles of about 85 MB: for the first table and for each of two batches, one to merge the states by id and one to write them in parts.
Fix: a batch deals old and new states out by part first and merges them there, so the same shuffle serves merging and writing. If there are more shuffle partitions than parts, a part is merged in several slices, so the number of tasks still follows the size of the cluster's work. The first table is still reduced before its shuffles, as one listing may have very many raw rows.
Effect: at 1 GB of input CPU 632 -> 662 s, shuffle 5.10 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2670 -> 2574 s, shuffle 30.73 -> 21.05 GB, spill 7.53 -> 0.23 GB, read 9.36 -> 8.37 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 700 -> 706 s, shuffle 5.06 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.36 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -32,11 +32,15 @@ def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], root: str
             .trigger(**(trigger or POLL)).start())
 
 
-def _merged(states: DataFrame) -> DataFrame:
-    """One state per id: the latest change's values, and the first host unless it was deleted since."""
+def _merged(states: DataFrame, *dealt: str) -> DataFrame:
+    """One state per id: the latest change's values, and the first host unless it was deleted since.
+
+    States that are already dealt out by columns that follow from the id are merged where they are.
+    """
     latest = F.max(F.struct("version", "change_id", "deleted", *LISTING_VALUES)).alias("latest")
-    found = states.groupBy("id").agg(latest, F.max("host_id").alias("host_id"), F.max("ever_deleted").alias("ever_deleted"))
-    return found.select("id", F.when(~F.col("ever_deleted"), F.col("host_id")).alias("host_id"), "latest.*", "ever_deleted").select(*STATE_COLUMNS)
+    found = states.groupBy(*dealt, "id").agg(latest, F.max("host_id").alias("host_id"), F.max("ever_deleted").alias("ever_deleted"))
+    return (found.select(*dealt, "id", F.when(~F.col("ever_deleted"), F.col("host_id")).alias("host_id"), "latest.*", "ever_deleted")
+            .select(*STATE_COLUMNS, *dealt))
 
 
 def _part(key: str) -> Column:
@@ -45,8 +49,22 @@ def _part(key: str) -> Column:
 
 def _write_parts(states: DataFrame, folder: str, batch_id: int) -> None:
     """Write states in parts by their first column."""
-    (states.withColumn("part", _part(states.columns[0])).repartition("part").write.mode("overwrite").partitionBy("part")
-     .parquet(f"{folder}/batch={batch_id}"))
+    _write_dealt(states.withColumn("part", _part(states.columns[0])).repartition("part"), folder, batch_id)
+
+
+def _write_dealt(states: DataFrame, folder: str, batch_id: int) -> None:
+    states.write.mode("overwrite").partitionBy("part").parquet(f"{folder}/batch={batch_id}")
+
+
+def _merged_parts(states: DataFrame) -> DataFrame:
+    """Merged listing states, dealt out by part: one shuffle serves merging and writing.
+
+    With more shuffle partitions than parts, each part is merged in several slices.
+    """
+    slices = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTS + 1
+    dealt = (states.withColumn("part", _part("id")).withColumn("slice", F.pmod(F.hash("id"), F.lit(slices)))
+             .repartition("part", "slice"))
+    return _merged(dealt, "part", "slice").drop("slice")
 
 
 def _states(table: DataFrame, columns: Sequence[str], before: int | None = None, parts: list[int] | None = None) -> DataFrame:
@@ -82,7 +100,7 @@ def start_listing_merge(changes: DataFrame, root: str, trigger: dict | None = No
         parts = [r[0] for r in new.select(_part("id")).distinct().collect()]
         if parts:
             old = _states(batch.sparkSession.read.parquet(f"{root}/listings"), STATE_COLUMNS, batch_id, parts)
-            _write_parts(_merged(old.unionByName(new)), f"{root}/listings", batch_id)
+            _write_dealt(_merged_parts(old.unionByName(new)), f"{root}/listings", batch_id)
         new.unpersist()
 
     return _start(changes, merge, root, trigger)

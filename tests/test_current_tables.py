@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.plans import streams as ST
 from tablecraft.streaming.current import (
-    create_current_listings, current_listings, shop_visits, start_listing_merge, start_shop_visits,
+    PARTS, _merged_parts, create_current_listings, current_listings, shop_visits, start_listing_merge, start_shop_visits,
 )
 from tablecraft.streaming.ingest import run_until_caught_up
 from tests.oracle import assert_same, duckdb_views
@@ -38,6 +38,27 @@ def test_changes_out_of_order(spark, tmp_path):
     assert found == {1: (None, "back", 7, 4), 3: (9, None, 7, 6), 4: (9, "d", 5, None), 8: (None, "new", 7, 8)}
 
 
+@pytest.mark.parametrize("partitions", [8, 3 * PARTS])
+def test_listings_are_merged_where_they_are_written(spark, partitions):
+    # Made-up states: each listing as it was, and every third one changed since.
+    was = spark.range(3000).selectExpr("id", "id + 1 host_id", "cast(null as long) version", "cast(null as long) change_id", "false deleted",
+                                       "false ever_deleted", "'old' name", "'b' neighbourhood_group", "'r' room_type", "5 price",
+                                       "1 minimum_nights", "2 availability_365")
+    changed = was.where("id % 3 = 0").selectExpr("id", "cast(null as long) host_id", "7L version", "id change_id", "deleted", "ever_deleted",
+                                                 "'new' name", *was.columns[7:])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        merged = _merged_parts(was.unionByName(changed))
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        rows = merged.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert {(r.id, r.host_id, r.name, r.version) for r in rows} == {
+        (i, i + 1, *(("old", None) if i % 3 else ("new", 7))) for i in range(3000)} and len(rows) == 3000
+    assert {r.part for r in rows} == set(range(PARTS))
+
+
 @pytest.mark.parametrize("folder, waves", [("sf0.01", 2), ("odd", 3)])
 def test_hourly_sales(spark, data_root, folder, waves):
     data = f"{data_root}/{folder}"
